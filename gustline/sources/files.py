@@ -85,6 +85,15 @@ def data_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def file_sizes(spark: SparkSession, files) -> DataFrame:
+    """Path and length of the given files (metadata only)."""
+    if not files:
+        return spark.createDataFrame([], "path string, length bigint")
+    return spark.read.format("binaryFile").load(list(files)).select(
+        "path", F.col("length").cast("bigint").alias("length")
+    )
+
+
 def file_manifest(spark: SparkSession, path: str) -> DataFrame:
     """Landing files with size, line count and modification time, one row per file.
 
