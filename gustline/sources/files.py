@@ -16,6 +16,9 @@ POWER_SCHEMA = (
     "theoretical_power_curve float, wind_direction float"
 )
 
+# Timestamps in JSON keep microseconds and the zone offset.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 # Declared schema of turbine status drops.
 STATUS_SCHEMA = "id int, status string"
 
@@ -29,9 +32,9 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", True).csv(path)
 
 
-def read_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """JSON lines with an inferred schema, or with ``schema`` (a DDL string)."""
-    reader = spark.read
+def read_json(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """JSON lines with an inferred schema, or with ``schema`` (DDL string or StructType)."""
+    reader = spark.read.option("timestampFormat", JSON_TIMESTAMP_FORMAT)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
@@ -45,7 +48,7 @@ def write_json(df: DataFrame, path: str, files: int | None = None) -> None:
     """
     if files is not None:
         df = df.repartition(files)
-    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    df.write.mode("overwrite").option("ignoreNullFields", False).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

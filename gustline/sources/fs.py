@@ -17,12 +17,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def delete_tree(spark: SparkSession, path: str) -> bool:
-    """Delete ``path`` recursively.  Callers pass only folders their own job created."""
-    fs, p = _fs_and_path(spark, path)
-    return bool(fs.delete(p, True))
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text document (a stored schema, a marker) atomically enough for one writer."""
     fs, p = _fs_and_path(spark, path)

@@ -78,10 +78,6 @@ class Layer:
             return spark.createDataFrame([], BATCH_LOG_SCHEMA)
         return spark.read.schema(BATCH_LOG_SCHEMA).parquet(self.batch_log)
 
-    def drop(self, spark: SparkSession) -> None:
-        """Remove data, checkpoint, stored schema and batch log together."""
-        fs.delete_tree(spark, self.home)
-
 
 def run_available(stream: DataFrame, handler, checkpoint: str, name: str | None = None, stop_after_batches=None):
     """Run ``handler(batch_df, batch_id)`` over everything available, then stop.
