@@ -26,7 +26,7 @@ from gustline.functions.turbine import SENSORS, turbine_id_as_int
 from gustline.operators.labelling import label_readings
 from gustline.operators.quality import Expectation, apply_expectations, metric_rows, read_metrics, summarize_metrics, write_batch_metrics
 from gustline.sources.files import STATUS_SCHEMA, register_location
-from gustline.streaming.ingest import LINE_NO, SOURCE_FILE, evolve_schema, landing_stream
+from gustline.streaming.ingest import LINE_NO, SOURCE_FILE, SchemaWidened, landing_stream, number_lines, stored_extra_columns, widen
 from gustline.streaming.layers import Layer, run_available
 from gustline.streaming.status import ingest_status
 
@@ -60,7 +60,7 @@ class QualityPipeline:
     landing: str
     status_dir: str
     evolve: bool = True
-    max_files_per_trigger: int = 2
+    max_files_per_trigger: int = 1000
     prefix: str = "turbine_"
     suffix: str = "_dlt"
 
@@ -75,11 +75,27 @@ class QualityPipeline:
         """One incremental run: status first, then the landing stream through bronze, silver and gold."""
         bronze, silver, gold, status = (self.layer(s) for s in ("bronze", "silver", "gold", "status"))
         ingest_status(spark, self.status_dir, status)
-        extras = evolve_schema(spark, self.landing, bronze) if self.evolve else []
+        while True:
+            extras = stored_extra_columns(spark, bronze) if self.evolve else []
+            handle = self._batch_handler(spark, extras)
+            stream = landing_stream(spark, self.landing, self.max_files_per_trigger)
+            try:
+                run_available(stream, handle, bronze.checkpoint)
+                return
+            except Exception as error:
+                if SchemaWidened.MARKER not in str(error):
+                    raise
+
+    def _batch_handler(self, spark: SparkSession, extras: list):
+        bronze, silver, gold, status = (self.layer(s) for s in ("bronze", "silver", "gold", "status"))
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            parsed = L.parse_lines(batch, extra_columns=extras, keep=[SOURCE_FILE, LINE_NO]).persist()
+            staged = batch.withColumn("__row", F.monotonically_increasing_id()).persist()
+            lines = number_lines(staged).persist()
             try:
+                if self.evolve and widen(spark, bronze, lines, extras, order=[SOURCE_FILE, LINE_NO]):
+                    raise SchemaWidened(SchemaWidened.MARKER)
+                parsed = L.parse_lines(lines, extra_columns=extras, keep=[SOURCE_FILE, LINE_NO]).persist()
                 rows = []
                 b_rows, b_obs = apply_expectations(parsed, [CORRECT_SCHEMA], "bronze")
                 bronze.write_batch(b_rows, batch_id)
@@ -93,11 +109,12 @@ class QualityPipeline:
                 gold.write_batch(g_rows, batch_id)
                 rows += metric_rows(gold.name, [KNOWN_STATUS], g_obs, batch_id)
                 write_batch_metrics(spark, rows, self.metrics_path, batch_id)
-            finally:
                 parsed.unpersist()
+            finally:
+                lines.unpersist()
+                staged.unpersist()
 
-        stream = landing_stream(spark, self.landing, self.max_files_per_trigger)
-        run_available(stream, handle, bronze.checkpoint)
+        return handle
 
     def register(self, spark: SparkSession) -> None:
         """Name the four tables in the catalog with their comments, and the metrics as a view."""
