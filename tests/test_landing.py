@@ -4,7 +4,7 @@ import math
 import pytest
 
 from gustline.plans import landing as P
-from tests import landing_reference as R
+from tests import landing_rules as R
 
 
 def _lines(spark, folder):

@@ -72,6 +72,7 @@ def test_replayed_batch_replaces_itself(spark, scratch):
 
 def test_medallion_gold_labels_and_drops_bad_rows(spark, scratch):
     landing = f"{scratch}/landing"
+    # made-up status rows: turbine 1 listed twice, turbine 2 with an unknown status
     status_rows = [(1, "damaged"), (1, "healthy"), (2, None), (3, "healthy")]
     status = spark.createDataFrame(status_rows, "id int, status string")
     lines = [
