@@ -156,3 +156,42 @@ def forecast_accuracy(predictions: DataFrame, by_turbine: bool = False) -> DataF
     if by_turbine:
         return predictions.groupBy("ID").agg(F.count(F.lit(1)).cast("bigint").alias("rows"), accuracy)
     return predictions.agg(accuracy)
+
+
+def power_curve_gap(power: DataFrame, band_width: float = 1.0, shortfall: float = 0.9) -> DataFrame:
+    """Measured against expected power per turbine and wind-speed band.
+
+    Slots with both power and wind speed known count.  ``under_share`` is the
+    share of slots producing less than ``shortfall`` of the theoretical curve,
+    a direct signal of an under-performing turbine.
+    """
+    known = power.filter(F.col("power").isNotNull() & F.col("wind_speed").isNotNull())
+    band = F.floor(F.col("wind_speed") / F.lit(band_width)).cast("int")
+    gap = F.col("power").cast("double") - F.col("theoretical_power_curve").cast("double")
+    under = (F.col("power") < F.lit(shortfall) * F.col("theoretical_power_curve")).cast("double")
+    return known.groupBy(F.col("turbine_id"), band.alias("wind_band")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("slots"),
+        F.avg(F.col("power").cast("double")).alias("mean_power"),
+        F.avg(F.col("theoretical_power_curve").cast("double")).alias("mean_expected"),
+        F.avg(gap).alias("mean_gap"),
+        F.avg(under).alias("under_share"),
+    )
+
+
+def duplicate_deliveries(readings: DataFrame) -> DataFrame:
+    """Per landing file: rows, exact copies inside the file, and readings already delivered by an earlier file.
+
+    Readings are grouped by their sender id once (an even key: a reading is
+    delivered a handful of times at most) to find the file that first
+    delivered each one.
+    """
+    per_file = readings.groupBy("source_file", "reading_id").agg(F.count(F.lit(1)).alias("_copies"))
+    first = per_file.groupBy("reading_id").agg(F.min("source_file").alias("_first_file"))
+    marked = per_file.join(first, "reading_id")
+    return marked.groupBy("source_file").agg(
+        F.sum("_copies").cast("bigint").alias("rows"),
+        F.sum(F.col("_copies") - 1).cast("bigint").alias("copies_in_file"),
+        F.sum(F.when(F.col("_first_file") < F.col("source_file"), F.col("_copies")).otherwise(0))
+        .cast("bigint")
+        .alias("redelivered"),
+    )

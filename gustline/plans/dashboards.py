@@ -108,6 +108,24 @@ FROM ({GOLD_SQL}) g GROUP BY g.status
 """
 
 
+POWER_CURVE_GAP_SQL = """
+SELECT turbine_id, CAST(floor(wind_speed / 1.0) AS INTEGER) AS wind_band, CAST(count(*) AS BIGINT) AS slots,
+       avg(CAST(power AS DOUBLE)) AS mean_power, avg(CAST(theoretical_power_curve AS DOUBLE)) AS mean_expected,
+       avg(CAST(power AS DOUBLE) - CAST(theoretical_power_curve AS DOUBLE)) AS mean_gap,
+       avg(CASE WHEN power < 0.9 * theoretical_power_curve THEN 1.0 ELSE 0.0 END) AS under_share
+FROM power_readings WHERE power IS NOT NULL AND wind_speed IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+WITH per_file AS (SELECT source_file, reading_id, count(*) AS copies FROM sensor_readings GROUP BY 1, 2),
+first_file AS (SELECT reading_id, min(source_file) AS first_file FROM per_file GROUP BY 1)
+SELECT p.source_file, CAST(sum(p.copies) AS BIGINT) AS rows, CAST(sum(p.copies - 1) AS BIGINT) AS copies_in_file,
+       CAST(sum(CASE WHEN f.first_file < p.source_file THEN p.copies ELSE 0 END) AS BIGINT) AS redelivered
+FROM per_file p JOIN first_file f ON p.reading_id = f.reading_id GROUP BY p.source_file
+"""
+
+
 def gold_row_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of rows in the labelled gold table."""
     return D.gold_row_count(inputs.silver(spark, folder), inputs.status(spark, folder))
@@ -166,3 +184,13 @@ def power_prediction_view(spark: SparkSession, folder: str) -> DataFrame:
     """
     inputs.power(spark, folder).createOrReplaceTempView("turbine_power_prediction")
     return spark.sql("SELECT * FROM turbine_power_prediction")
+
+
+def power_curve_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Measured minus expected power per turbine and 1 m/s wind band, with the under-performing share."""
+    return D.power_curve_gap(inputs.power(spark, folder))
+
+
+def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing file: rows, exact copies and readings an earlier file already delivered."""
+    return D.duplicate_deliveries(inputs.readings(spark, folder))

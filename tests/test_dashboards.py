@@ -13,6 +13,8 @@ CASES = [
     (P.wind_rose, P.WIND_ROSE_SQL),
     (P.wind_rose_corrected, P.WIND_ROSE_CORRECTED_SQL),
     (P.wind_rose_by_status, P.WIND_ROSE_BY_STATUS_SQL),
+    (P.power_curve_gap, P.POWER_CURVE_GAP_SQL),
+    (P.duplicate_deliveries, P.DUPLICATE_DELIVERIES_SQL),
 ]
 
 
