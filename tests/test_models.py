@@ -80,3 +80,21 @@ def test_save_and_reload_predicts_the_same(spark, small):
     rows = S.save_and_reload_model(spark, small)
     assert rows.filter("before <> after OR before IS NULL OR after IS NULL").count() == 0
     assert rows.count() == M.features(spark, small).count()
+
+
+def test_runs_are_logged_gated_and_promoted(spark, small, scratch):
+    from gustline.operators.model_store import ModelStore
+
+    store = ModelStore(f"{scratch}/store")
+    run1, _ = T.train_and_register(spark, small, store, grid=(3, 4))
+    first = run1.first()
+    assert first.status == "FINISHED" and first.model_tag == "turbine_gbt" and len(first.run_id) == 32
+    assert first.f2_label0 > 0.8
+    T.train_and_register(spark, small, store, grid=(3, 4))
+    versions = sorted((r.version, r.stage) for r in store.versions(spark).collect())
+    assert versions == [(1, "Archived"), (2, "Production")]
+    path = store.production_path(spark, "turbine_gbt")
+    assert path in {r.model_path for r in store.runs(spark).collect()}
+    assert store.load(path) is not None
+    with pytest.raises(T.GateFailed):
+        T.train_and_register(spark, small, ModelStore(f"{scratch}/strict"), grid=(3,), threshold=1.0)
