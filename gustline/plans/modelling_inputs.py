@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gustline.operators import features as FT
-from gustline.operators.labelling import label_readings
 from gustline.operators.quality import Expectation, apply_expectations
 from gustline.plans import inputs
 from gustline.plans.dashboards import GOLD_SQL
