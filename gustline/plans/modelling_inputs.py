@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.operators import features as FT
-from gustline.operators.quality import Expectation, apply_expectations
+from gustline.operators.quality import Expectation, apply_expectations, metric_rows, write_batch_metrics
 from gustline.plans import inputs
 from gustline.plans.dashboards import GOLD_SQL
 from gustline.session import fresh_workspace
@@ -79,10 +79,17 @@ def label_required(gold: DataFrame):
     return apply_expectations(gold, [VALID_STATUS], label="label_required_join")
 
 
-def label_required_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Gold rows that have a status; rows left without one are dropped and counted."""
-    rows, _ = label_required(inputs.gold(spark, folder))
-    return rows
+def label_required_join(spark: SparkSession, folder: str, table: str = "turbine_gold") -> DataFrame:
+    """Gold rows that have a status, stored as a table; dropped rows are recorded as ``valid_id`` violations.
+
+    The counts ride along the table write (no second pass) and land in the
+    quality-metrics folder next to the table, queryable with the other metrics.
+    """
+    ws = fresh_workspace(spark, "labelled")
+    rows, observation = label_required(inputs.gold(spark, folder))
+    rows.write.mode("overwrite").parquet(f"{ws}/{table}")
+    write_batch_metrics(spark, metric_rows(table, [VALID_STATUS], observation, 0), f"{ws}/_quality_metrics", 0)
+    return spark.read.parquet(f"{ws}/{table}")
 
 
 def features(spark: SparkSession, folder: str) -> DataFrame:

@@ -106,3 +106,14 @@ def test_sensor_quantiles_rank_error(spark, small):
             lo, hi = np.searchsorted(v, q, "left"), np.searchsorted(v, q, "right")
             target = p * len(v)
             assert lo - 0.01 * len(v) - 1 <= target <= hi + 0.01 * len(v) + 1
+
+
+def test_label_required_join_records_violations(spark, small):
+    rows = M.label_required_join(spark, small)
+    folder = rows.inputFiles()[0].rsplit("/turbine_gold/", 1)[0]
+    from gustline.operators.quality import read_metrics
+
+    m = read_metrics(spark, f"{folder}/_quality_metrics").first()
+    _, total = duck(small, f"SELECT count(*) FROM ({M.LABEL_LEFT_JOIN_SQL}) g")
+    assert (m.table_name, m.constraint_name, m.action) == ("turbine_gold", "valid_id", "drop")
+    assert m.passed == rows.count() and m.failed == total[0][0] - rows.count()
