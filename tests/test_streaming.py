@@ -91,3 +91,15 @@ def test_medallion_gold_labels_and_drops_bad_rows(spark, scratch):
     assert pipeline.bronze.read(spark).count() == 5
     pipeline.run(spark)
     assert pipeline.gold.read(spark).count() == 4
+
+
+def test_stream_starts_from_inferred_schema(spark, scratch):
+    from gustline.plans.landing import store_schema
+
+    bronze = Layer(f"{scratch}/tables", "bronze")
+    sample = spark.createDataFrame([("ID", "double"), ("TEMP", "double"), ("AN3", "string")], "column_name string, data_type string")
+    store_schema(spark, bronze.schema_dir, sample)
+    assert stored_extra_columns(spark, bronze) == ["TEMP"]
+    _write(f"{scratch}/landing/f.json", [_reading(1, TEMP=3)])
+    ingest_landing(spark, f"{scratch}/landing", bronze, evolve=False)
+    assert [r.TEMP for r in bronze.read(spark).collect()] == ["3"]
