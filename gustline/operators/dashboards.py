@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions import turbine as T
@@ -181,13 +181,14 @@ def power_curve_gap(power: DataFrame, band_width: float = 1.0, shortfall: float
 def duplicate_deliveries(readings: DataFrame) -> DataFrame:
     """Per landing file: rows, exact copies inside the file, and readings already delivered by an earlier file.
 
-    Readings are grouped by their sender id once (an even key: a reading is
-    delivered a handful of times at most) to find the file that first
-    delivered each one.
+    Readings are clustered by their sender id once (an even key: a reading is
+    delivered a handful of times at most); the per-file counts, the first
+    delivering file (a window over the same clustering) reuse that one shuffle, and only the
+    per-file partial sums are shuffled again.
     """
-    per_file = readings.groupBy("source_file", "reading_id").agg(F.count(F.lit(1)).alias("_copies"))
-    first = per_file.groupBy("reading_id").agg(F.min("source_file").alias("_first_file"))
-    marked = per_file.join(first, "reading_id")
+    clustered = readings.select("source_file", "reading_id").repartition("reading_id")
+    per_file = clustered.groupBy("reading_id", "source_file").agg(F.count(F.lit(1)).alias("_copies"))
+    marked = per_file.withColumn("_first_file", F.min("source_file").over(Window.partitionBy("reading_id")))
     return marked.groupBy("source_file").agg(
         F.sum("_copies").cast("bigint").alias("rows"),
         F.sum(F.col("_copies") - 1).cast("bigint").alias("copies_in_file"),
