@@ -26,7 +26,15 @@ from gustline.functions.turbine import SENSORS, turbine_id_as_int
 from gustline.operators.labelling import label_readings
 from gustline.operators.quality import Expectation, apply_expectations, metric_rows, read_metrics, summarize_metrics, write_batch_metrics
 from gustline.sources.files import STATUS_SCHEMA, register_location
-from gustline.streaming.ingest import LINE_NO, SOURCE_FILE, SchemaWidened, landing_stream, number_lines, stored_extra_columns, widen
+from gustline.streaming.ingest import (
+    LINE_NO,
+    SOURCE_FILE,
+    SchemaWidened,
+    landing_stream,
+    numbered_batch,
+    stored_extra_columns,
+    widen,
+)
 from gustline.streaming.layers import Layer, run_available
 from gustline.streaming.status import ingest_status
 
@@ -90,8 +98,7 @@ class QualityPipeline:
         bronze, silver, gold, status = (self.layer(s) for s in ("bronze", "silver", "gold", "status"))
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            staged = batch.withColumn("__row", F.monotonically_increasing_id()).persist()
-            lines = number_lines(staged).persist()
+            lines = numbered_batch(batch)
             try:
                 if self.evolve and widen(spark, bronze, lines, extras, order=[SOURCE_FILE, LINE_NO]):
                     raise SchemaWidened(SchemaWidened.MARKER)
@@ -112,7 +119,6 @@ class QualityPipeline:
                 parsed.unpersist()
             finally:
                 lines.unpersist()
-                staged.unpersist()
 
         return handle
 
