@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,11 +32,17 @@ def shared_root(spark: SparkSession) -> str:
 
     Streaming checkpoints, versioned tables and lineage cuts must live on
     storage every executor can reach, so the location comes from the cluster
-    configuration rather than a machine-local temporary folder.
+    configuration rather than a machine-local temporary folder; only a
+    local-mode session, where every task runs on one machine, gets a local
+    folder when none is configured.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # One machine runs everything in local mode, so a local folder is shared by all tasks.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gustline-state-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
