@@ -196,3 +196,53 @@ def duplicate_deliveries(readings: DataFrame) -> DataFrame:
         .cast("bigint")
         .alias("redelivered"),
     )
+
+
+def sensor_drift_daily(silver: DataFrame, channels=tuple(T.SENSORS)) -> DataFrame:
+    """Per turbine, UTC day and vibration channel: the day's mean against the turbine's baseline.
+
+    ``shift`` is the day's mean minus the turbine's mean over all its
+    readings, and ``z`` that shift in units of the turbine's sample standard
+    deviation (null when it is 0 or undefined): a channel drifting away from
+    its own normal shows damage developing before the label changes.  Null and
+    NaN values are left out.  The readings are read once: per (turbine, day)
+    sums and sums of squares combine map-side, and the baselines come from
+    those small partial results.
+    """
+    aggs = []
+    for c in channels:
+        v = F.when(F.col(c).isNotNull() & ~F.isnan(F.col(c)), F.col(c).cast("double"))
+        aggs += [F.count(v).alias(f"{c}__n"), F.sum(v).alias(f"{c}__s"), F.sum(v * v).alias(f"{c}__q")]
+    daily = silver.groupBy(F.col("ID"), T.utc_date(F.col("TIMESTAMP")).alias("date")).agg(*aggs)
+    longs = [
+        F.struct(
+            F.lit(c).alias("channel"),
+            F.col(f"{c}__n").alias("n"),
+            F.col(f"{c}__s").alias("s"),
+            F.col(f"{c}__q").alias("q"),
+        )
+        for c in channels
+    ]
+    per_day = daily.select("ID", "date", F.inline(F.array(*longs))).filter(F.col("n") > 0)
+    base = per_day.groupBy("ID", "channel").agg(
+        F.sum("n").alias("bn"), F.sum("s").alias("bs"), F.sum("q").alias("bq")
+    )
+    mean = F.col("bs") / F.col("bn")
+    var = F.try_divide(F.col("bq") - F.col("bn") * mean * mean, (F.col("bn") - 1).cast("double"))
+    base = base.select(
+        "ID", "channel", mean.alias("baseline_mean"), F.sqrt(F.greatest(var, F.lit(0.0))).alias("baseline_std")
+    )
+    out = per_day.join(base, ["ID", "channel"])
+    day_mean = F.col("s") / F.col("n")
+    shift = day_mean - F.col("baseline_mean")
+    return out.select(
+        "ID",
+        "date",
+        "channel",
+        F.col("n").cast("bigint").alias("readings"),
+        day_mean.alias("daily_mean"),
+        "baseline_mean",
+        "baseline_std",
+        shift.alias("shift"),
+        F.when(F.col("baseline_std") > 0, shift / F.col("baseline_std")).alias("z"),
+    )

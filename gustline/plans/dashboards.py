@@ -126,6 +126,25 @@ FROM per_file p JOIN first_file f ON p.reading_id = f.reading_id GROUP BY p.sour
 """
 
 
+_CHANNELS = ["AN3", "AN4", "AN5", "AN6", "AN7", "AN8", "AN9", "AN10"]
+
+SENSOR_DRIFT_DAILY_SQL = (
+    "WITH v AS ("
+    + " UNION ALL ".join(
+        f"SELECT ID, CAST(\"TIMESTAMP\" AT TIME ZONE 'UTC' AS DATE) AS date, '{c}' AS channel, {c} AS x "
+        f"FROM sensor_readings WHERE ID IS NOT NULL AND {c} IS NOT NULL AND NOT isnan({c})"
+        for c in _CHANNELS
+    )
+    + """), b AS (SELECT ID, channel, avg(x) AS baseline_mean, stddev_samp(x) AS baseline_std FROM v GROUP BY 1, 2)
+SELECT v.ID, v.date, v.channel, CAST(count(*) AS BIGINT) AS readings, avg(v.x) AS daily_mean,
+       b.baseline_mean, b.baseline_std, avg(v.x) - b.baseline_mean AS shift,
+       CASE WHEN b.baseline_std > 0 THEN (avg(v.x) - b.baseline_mean) / b.baseline_std END AS z
+FROM v JOIN b ON v.ID = b.ID AND v.channel = b.channel
+GROUP BY v.ID, v.date, v.channel, b.baseline_mean, b.baseline_std
+"""
+)
+
+
 def gold_row_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of rows in the labelled gold table."""
     return D.gold_row_count(inputs.silver(spark, folder), inputs.status(spark, folder))
@@ -194,3 +213,8 @@ def power_curve_gap(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing file: rows, exact copies and readings an earlier file already delivered."""
     return D.duplicate_deliveries(inputs.readings(spark, folder))
+
+
+def sensor_drift_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily mean of each vibration channel per turbine against the turbine's own baseline."""
+    return D.sensor_drift_daily(inputs.silver(spark, folder))
