@@ -16,7 +16,6 @@ from pyspark.sql import SparkSession
 from gustline.plans.tables import load_power
 from gustline.sources import fs
 from gustline.sources.files import create_typed_table
-from gustline.streaming.layers import Layer
 from gustline.streaming.medallion import Medallion
 from gustline.streaming.status import load_new_files
 
@@ -65,8 +64,8 @@ class Environment:
         load_new_files(spark, self.status_table, self.status_dir)
         return True
 
-    def ingest(self, spark: SparkSession) -> Layer:
-        """Run the medallion ingest in the current generation; returns the gold layer."""
+    def ingest(self, spark: SparkSession):
+        """Run the medallion ingest in the current generation; returns the gold rows."""
         m = self.medallion(spark)
         m.run(spark)
-        return m.gold
+        return m.read(spark, "gold")

@@ -53,9 +53,18 @@ class Layer:
     def exists(self, spark: SparkSession) -> bool:
         return fs.exists(spark, self.data)
 
-    def read(self, spark: SparkSession, with_batch: bool = False) -> DataFrame:
-        """Current rows of all committed batches (schemas of later batches merged in)."""
-        df = spark.read.option("mergeSchema", "true").parquet(self.data)
+    def read(self, spark: SparkSession, with_batch: bool = False, schema: StructType | None = None) -> DataFrame:
+        """Current rows of all committed batches.
+
+        With ``schema`` (the table's current columns) no file footer has to be
+        opened to plan the read; files written before a column was added read
+        it as null.  Without it, the schemas of all files are merged.
+        """
+        if schema is not None:
+            full = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])
+            df = spark.read.schema(full).parquet(self.data)
+        else:
+            df = spark.read.option("mergeSchema", "true").parquet(self.data)
         return df if with_batch else df.drop(BATCH_COLUMN)
 
     def read_stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
