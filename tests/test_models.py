@@ -98,3 +98,25 @@ def test_runs_are_logged_gated_and_promoted(spark, small, scratch):
     assert store.load(path) is not None
     with pytest.raises(T.GateFailed):
         T.train_and_register(spark, small, ModelStore(f"{scratch}/strict"), grid=(3,), threshold=1.0)
+
+
+def test_accuracy_by_turbine_matches_brute_force(spark, small):
+    from collections import defaultdict
+
+    from gustline.operators import dashboards as D
+
+    predictions = S.batch_score_turbines(spark, small)
+    got = {r.ID: (r.rows, r.accuracy) for r in D.forecast_accuracy(predictions, by_turbine=True).collect()}
+    tally = defaultdict(lambda: [0, 0])
+    for r in predictions.select("ID", "status", "status_forecast").collect():
+        decoded = "damaged" if r.status_forecast == "1.0" else "healthy"
+        tally[r.ID][0] += 1
+        tally[r.ID][1] += int(r.status is not None and r.status == decoded)
+    assert set(got) == set(tally)
+    for key, (rows, hits) in tally.items():
+        assert got[key][0] == rows
+        assert got[key][1] == pytest.approx(100.0 * hits / rows)
+    overall = D.forecast_accuracy(predictions).first().accuracy
+    assert overall == pytest.approx(100.0 * sum(h for _, h in tally.values()) / sum(n for n, _ in tally.values()))
+    known = predictions.filter("status IS NOT NULL AND status_forecast IS NOT NULL")
+    assert D.forecast_accuracy(known).first().accuracy >= 80.0
