@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from gustline.functions import landing as L
 from gustline.functions.turbine import SENSORS, turbine_id_as_int
@@ -28,6 +29,7 @@ from gustline.operators.quality import Expectation, apply_expectations, metric_r
 from gustline.sources.files import STATUS_SCHEMA, register_location
 from gustline.streaming.ingest import (
     LINE_NO,
+    bronze_schema,
     SOURCE_FILE,
     SchemaWidened,
     landing_stream,
@@ -122,6 +124,18 @@ class QualityPipeline:
 
         return handle
 
+    def schemas(self, spark: SparkSession) -> dict:
+        """Current columns of the four tables (bronze from its stored schema)."""
+        bronze = bronze_schema(stored_extra_columns(spark, self.layer("bronze")))
+        silver = silver_columns(spark.createDataFrame([], bronze)).schema
+        gold = StructType(list(silver.fields) + [StructField("status", StringType())])
+        status = StructType([StructField("id", IntegerType()), StructField("status", StringType())])
+        return {"bronze": bronze, "silver": silver, "gold": gold, "status": status}
+
+    def read(self, spark: SparkSession, stage: str) -> DataFrame:
+        """Rows of ``stage`` (bronze, silver, gold or status) read with its known schema."""
+        return self.layer(stage).read(spark, schema=self.schemas(spark)[stage])
+
     def register(self, spark: SparkSession) -> None:
         """Name the four tables in the catalog with their comments, and the metrics as a view."""
         for stage, comment in COMMENTS.items():

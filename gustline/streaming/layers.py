@@ -70,7 +70,7 @@ class Layer:
     def read_stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The table's new batches as a stream; ``schema`` excludes the batch column."""
         full = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])
-        return spark.readStream.schema(full).option("mergeSchema", "true").parquet(self.data)
+        return spark.readStream.schema(full).parquet(self.data)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.data}/{BATCH_COLUMN}={int(batch_id)}")
