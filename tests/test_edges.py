@@ -92,3 +92,13 @@ def test_model_versions_ties_and_repeats(spark):
     rows = [("m", "r2", t), ("m", "r1", t), ("m", "r1", t + dt.timedelta(days=1)), ("n", "r9", t)]
     got = sorted(tuple(r) for r in R.model_versions(spark.createDataFrame(rows, "name string, run_id string, requested_at timestamp")).collect())
     assert got == [("m", 1, "r1", "Archived"), ("m", 2, "r2", "Archived"), ("m", 3, "r1", "Production"), ("n", 1, "r9", "Production")]
+
+
+def test_command_line_lists_and_runs_jobs(spark, small, capsys):
+    from gustline.__main__ import jobs, main
+
+    registry = jobs()
+    assert {"fleet_status", "wind_rose", "batch_score_turbines", "train_turbine_classifier"} <= set(registry)
+    assert "store_for" not in registry and "split_features" not in registry
+    main(["wind_rose", small, "--rows", "3"])
+    assert "direction" in capsys.readouterr().out
