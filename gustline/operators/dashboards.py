@@ -181,13 +181,12 @@ def power_curve_gap(power: DataFrame, band_width: float = 1.0, shortfall: float
 def duplicate_deliveries(readings: DataFrame) -> DataFrame:
     """Per landing file: rows, exact copies inside the file, and readings already delivered by an earlier file.
 
-    Readings are clustered by their sender id once (an even key: a reading is
-    delivered a handful of times at most); the per-file counts, the first
-    delivering file (a window over the same clustering) reuse that one shuffle, and only the
-    per-file partial sums are shuffled again.
+    Copies are counted per (reading, file) first, which combines map-side, so
+    even a reading delivered an enormous number of times shrinks to one row
+    per file before anything is grouped by reading; the first delivering
+    file is then a window over those per-file rows.
     """
-    clustered = readings.select("source_file", "reading_id").repartition("reading_id")
-    per_file = clustered.groupBy("reading_id", "source_file").agg(F.count(F.lit(1)).alias("_copies"))
+    per_file = readings.groupBy("reading_id", "source_file").agg(F.count(F.lit(1)).alias("_copies"))
     marked = per_file.withColumn("_first_file", F.min("source_file").over(Window.partitionBy("reading_id")))
     return marked.groupBy("source_file").agg(
         F.sum("_copies").cast("bigint").alias("rows"),
