@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions import turbine as T
-from gustline.operators.labelling import BROADCAST_ROW_LIMIT, label_aggregates, label_readings
+from gustline.operators.labelling import BROADCAST_ROW_LIMIT, fits_broadcast, label_aggregates, label_readings
 
 
 def gold_row_count(silver: DataFrame, status: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -245,3 +245,35 @@ def sensor_drift_daily(silver: DataFrame, channels=tuple(T.SENSORS)) -> DataFram
         shift.alias("shift"),
         F.when(F.col("baseline_std") > 0, shift / F.col("baseline_std")).alias("z"),
     )
+
+
+def late_readings_by_file(readings: DataFrame, hours: float = 1.0, accuracy: int = 10000) -> DataFrame:
+    """Per landing file: readings taken more than ``hours`` before the file's median reading time.
+
+    Late data decides how far back a windowed job must look.  The median
+    comes from a mergeable quantile sketch (``percentile_approx``; exact for
+    files of fewer than ``accuracy`` readings), so a very large file is still
+    summarised map-side; the second pass is a broadcast of one row per file.
+    """
+    stamped = readings.filter(F.col("TIMESTAMP").isNotNull()).select(
+        "source_file", F.unix_micros(F.col("TIMESTAMP")).alias("_us")
+    )
+    medians = stamped.groupBy("source_file").agg(
+        F.percentile_approx("_us", 0.5, accuracy).alias("_median_us"), F.count(F.lit(1)).alias("readings")
+    )
+    lateness = (F.col("_median_us") - F.col("_us")) / F.lit(3_600_000_000.0)
+    joined = stamped.join(F.broadcast(medians) if fits_broadcast(medians) else medians, "source_file")
+    per_file = joined.groupBy("source_file").agg(
+        F.first("readings").cast("bigint").alias("readings"),
+        F.first("_median_us").alias("_median_us"),
+        F.count_if(lateness > F.lit(hours)).cast("bigint").alias("late"),
+        F.max(lateness).alias("max_hours_late"),
+    )
+    return per_file.select(
+        "source_file",
+        "readings",
+        F.timestamp_micros(F.col("_median_us")).alias("median_time"),
+        "late",
+        (F.col("late") / F.col("readings")).alias("late_share"),
+        F.greatest(F.col("max_hours_late"), F.lit(0.0)).alias("max_hours_late"),
+    )

@@ -218,3 +218,8 @@ def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_drift_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily mean of each vibration channel per turbine against the turbine's own baseline."""
     return D.sensor_drift_daily(inputs.silver(spark, folder))
+
+
+def late_readings_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing file: readings taken over an hour before the file's median time."""
+    return D.late_readings_by_file(inputs.readings(spark, folder))

@@ -40,3 +40,23 @@ def test_power_prediction_view_registers_sql_view(spark, small):
     df = P.power_prediction_view(spark, small)
     assert spark.catalog.tableExists("turbine_power_prediction")
     assert df.count() == spark.read.parquet(f"{small}/power_readings.parquet").count()
+
+
+def test_late_readings_match_exact_median(spark, small):
+    import math
+    from collections import defaultdict
+
+    got = {r.source_file: r for r in P.late_readings_by_file(spark, small).collect()}
+    times = defaultdict(list)
+    for r in spark.read.parquet(f"{small}/sensor_readings.parquet").select("source_file", "TIMESTAMP").collect():
+        if r.TIMESTAMP is not None:
+            times[r.source_file].append(r.TIMESTAMP.timestamp())
+    assert set(got) == set(times)
+    for f, ts in times.items():
+        ts.sort()
+        median = ts[math.ceil(0.5 * len(ts)) - 1]
+        late = sum(1 for t in ts if (median - t) / 3600 > 1.0)
+        row = got[f]
+        assert row.readings == len(ts) and row.late == late
+        assert abs(row.median_time.timestamp() - median) < 1e-3
+        assert row.max_hours_late == pytest.approx(max(0.0, (median - ts[0]) / 3600))
