@@ -26,15 +26,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gustline.llm.shared import open_file, open_new_file
+from gustline.llm.shared import open_new_file, read_indexed
 from gustline.llm.token_counts import read_spec
 from gustline.llm.wordwise import tokenizer
 from gustline.session import fresh_workspace
 from gustline.sources.tables import read_table
 
 INDEX = "doc_id bigint, shard int, file string, offset bigint, size bigint, before bigint, n_tokens bigint"
-#: Records are read in runs of about so many bytes.
-READ_BYTES = 8 << 20
 
 
 def masked_crc(data: bytes) -> int:
@@ -121,32 +119,18 @@ def read_token_records(index: DataFrame) -> DataFrame:
     shards = shards.select("shard", F.coalesce(earlier, F.lit(0)).alias("shard_start"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, file = None, None
-        for batch in batches:
-            uris, offsets, sizes = (batch[c].to_pylist() for c in ("file", "offset", "size"))
-            i = 0
-            while i < len(uris):
-                j, end = i, offsets[i]
-                while j < len(uris) and uris[j] == uris[i] and offsets[j] == end and end - offsets[i] < READ_BYTES:
-                    end += sizes[j]
-                    j += 1
-                if uris[i] != name:
-                    name, file = uris[i], open_file(uris[i])
-                data = memoryview(file.read_at(end - offsets[i], offsets[i]))
-                ids = [unframe(data[o - offsets[i] : o - offsets[i] + s]) for o, s in zip(offsets[i:j], sizes[i:j])]
-                wide = [x.astype("<u4") for x in ids]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        *(batch[c].slice(i, j - i) for c in ("doc_id", "shard", "before")),
-                        pa.array([len(x) for x in ids], pa.int64()),
-                        pa.array([zlib.crc32(x) for x in wide], pa.int64()),
-                        pa.ListArray.from_arrays(
-                            pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate(wide).view("<i4"))
-                        ),
-                    ],
-                    ["doc_id", "shard", "before", "n_tokens", "ids_crc32", "ids"],
-                )
-                i = j
+        for rows, _, records in read_indexed(batches):
+            ids = [unframe(r).astype("<u4") for r in records]
+            bounds = np.cumsum([0, *map(len, ids)])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *(rows[c] for c in ("doc_id", "shard", "before")),
+                    pa.array(np.diff(bounds)),
+                    pa.array([zlib.crc32(x) for x in ids], pa.int64()),
+                    pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(ids).view("<i4"))),
+                ],
+                ["doc_id", "shard", "before", "n_tokens", "ids_crc32", "ids"],
+            )
 
     schema = "doc_id bigint, shard int, before bigint, n_tokens bigint, ids_crc32 bigint, ids array<int>"
     return (
