@@ -22,7 +22,7 @@ from gustline.llm.words import Texts, find_words, mixed, slices
 from gustline.sources.tables import read_table
 
 #: Signatures of a text, and values in each: the trees of the forest and their depth.
-TREES, DEPTH = 12, 6
+TREES, DEPTH = 16, 6
 #: Words in a shingle; a shorter text is one shingle.
 SHINGLE = 5
 #: Up to so many texts, with so many shingles, are compared in one piece; larger groups are cut into pairs of blocks.
@@ -209,7 +209,7 @@ def _shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "content binary, shingles binary")
 
 
-def similar_texts(docs: DataFrame, least: float = 0.8, recall: float = 0.999) -> DataFrame:
+def similar_texts(docs: DataFrame, least: float = 0.8, recall: float = 0.9999) -> DataFrame:
     """``doc_id, class_id, n_links`` for every document.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Two

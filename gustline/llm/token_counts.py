@@ -75,7 +75,7 @@ def count_tokens(docs: DataFrame, spec: str, cache: str, limit: int = 512) -> Da
 
     texts.select("digest", F.octet_length("text").cast("long").alias("n_bytes"), "text").mapInArrow(
         encode, "digest binary, n_bytes bigint, n_tokens bigint"
-    ).withColumn("tokenizer", F.lit(name)).write.mode("append").partitionBy("tokenizer").parquet(cache)
+    ).dropDuplicates(["digest"]).withColumn("tokenizer", F.lit(name)).write.mode("append").partitionBy("tokenizer").parquet(cache)
 
     counts = cached().groupBy("digest").agg(F.max("n_bytes").alias("n_bytes"), F.max("n_tokens").alias("n_tokens"))
     return keys.join(counts, "digest").select(
