@@ -1,10 +1,11 @@
 """Parsing landing JSON lines into typed reading columns without losing bad data.
 
-A line is parsed once into a string map (``from_json`` with
-``map<string,string>``; null when the line is not a JSON object).  Field names
-match the expected reading fields ignoring case.  A value conforms when it is
-null, a JSON number, or text that reads as a number (NaN allowed, empty text
-not); the timestamp must be ISO-8601 text, read as UTC when it has no zone.
+A line becomes a map of key -> original value text; it has to be exactly one
+JSON object, with nothing before or after it but white space.  Field names match
+the expected reading fields ignoring case.  A value conforms when it is null, a
+JSON number, or text that reads as a number (NaN allowed, empty text not); the
+timestamp must be ISO-8601 text with date and time, read as UTC when it has no
+zone.
 
 ``_rescued_data`` keeps what did not fit, so nothing is silently dropped: it
 is null when every key is known and every value conforms, otherwise a JSON
@@ -27,8 +28,11 @@ RAW_KEY = "_raw"
 RESCUED = "_rescued_data"
 CORRUPT_KEY = "_corrupt_record"
 
-_NUMERIC = [name.lower() for name, kind in READING_FIELDS if kind == "double"]
-_TIMESTAMPS = [name.lower() for name, kind in READING_FIELDS if kind == "timestamp"]
+# Text that reads as a number, and as a date with a time.
+NUMBER = r"^\s*([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\s*$"
+TIMESTAMP = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?\s*$"
+# A number outside quotes, after any text and whole strings before it.
+_BARE_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def _sql_list(names) -> str:
@@ -44,9 +48,31 @@ def is_blank(value: Column) -> Column:
     return value.rlike(r"^\s*$")
 
 
+def _one_object(line: Column) -> Column:
+    """The line as a string map; null unless it is one JSON object and nothing else.
+
+    The object is read as an array's element in front of a closing mark.  Content
+    after the object breaks the array or adds elements.
+    """
+    array = F.from_json(
+        F.concat(F.lit("["), line, F.lit(',{"":""}]')), "array<map<string,string>>", {"allowSingleQuotes": "false"}
+    )
+    return F.when(F.size(array) == 2, F.get(array, F.lit(0)))
+
+
 def as_map(value: Column) -> Column:
-    """The line as a map of key -> value text; null when it is not a JSON object."""
-    return F.from_json(stripped(value), "map<string,string>")
+    """The line as a map of key -> original value text; null when it is not a JSON object.
+
+    The JSON reader rewrites numbers (``6.320000e-01`` as ``0.632``), so they are
+    quoted first.  Objects and arrays keep the text of the plain reading.
+    """
+    line = stripped(value)
+    plain = _one_object(line)
+    quoted = _one_object(F.regexp_replace(line, F.lit(_BARE_NUMBER), F.lit('$1"$2"')))
+    exact = F.transform_values(
+        quoted, lambda k, v: F.when(v.rlike(r"^[\[{]"), F.try_element_at(plain, k)).otherwise(v)
+    )
+    return F.when(plain.isNotNull(), F.coalesce(exact, plain))
 
 
 def _number_text(v: str) -> str:
@@ -55,11 +81,12 @@ def _number_text(v: str) -> str:
 
 
 def _number_sql(v: str) -> str:
-    return f"try_cast({_number_text(v)} AS DOUBLE)"
+    text = _number_text(v)
+    return f"CASE WHEN {text} RLIKE r'{NUMBER}' THEN try_cast({text} AS DOUBLE) END"
 
 
 def _timestamp_sql(v: str) -> str:
-    return f"try_cast({v} AS TIMESTAMP)"
+    return f"CASE WHEN {v} RLIKE r'{TIMESTAMP}' THEN try_cast({v} AS TIMESTAMP) END"
 
 
 def _first_value(m: str, name: str) -> str:

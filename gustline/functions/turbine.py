@@ -67,18 +67,18 @@ def turbine_id_as_int(raw: Column) -> Column:
 
     '7', '7.0' and 7.0 give 7.  Junk text, null and values outside the int
     range give null instead of failing the query (ANSI casts would throw).
-    Reading the text as a decimal keeps whole numbers exact; text that only
-    parses as a double (exponent forms) goes through double.
+    Plain numbers are cut at the point, which is exact for any number of
+    digits; exponent forms go through double.
     """
     text = F.trim(raw.cast("string"))
-    as_double = text.try_cast("double")
-    finite = as_double.isNotNull() & ~F.isnan(as_double) & (F.abs(as_double) < F.lit(1e30))
-    number = F.coalesce(
-        text.try_cast("decimal(38,6)"),
-        F.when(finite, as_double.cast("decimal(38,6)")),
+    whole = F.regexp_extract(text, r"^[+]?(-?[0-9]*)([.][0-9]*)?$", 1)
+    plain = text.rlike(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$")
+    exponent = text.rlike(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)[eE][+-]?[0-9]+$")
+    as_double = F.when(exponent, text.try_cast("double"))
+    truncated = F.when(as_double >= 0, F.floor(as_double)).otherwise(F.ceil(as_double))
+    return F.when(plain, F.when(whole.isin("", "-"), 0).otherwise(whole.try_cast("int"))).when(
+        exponent & (F.abs(as_double) < 2**31 + 1), truncated.try_cast("int")
     )
-    truncated = F.when(number >= 0, F.floor(number)).otherwise(F.ceil(number))
-    return truncated.try_cast("int")
 
 
 def utc_date(ts: Column) -> Column:

@@ -7,6 +7,11 @@ import json
 import math
 import re
 
+
+class Number(str):
+    """A JSON number as it is written in the line."""
+
+
 FIELDS = ["ID", "TIMESTAMP", "AN3", "AN4", "AN5", "AN6", "AN7", "AN8", "AN9", "AN10", "SPEED", "TORQUE"]
 _NUM = re.compile(r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$|^\s*(NaN|[+-]?Infinity)\s*$")
 _TS = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$")
@@ -15,15 +20,13 @@ _TS = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z
 def _number(v):
     if isinstance(v, bool):
         return None
-    if isinstance(v, (int, float)):
-        return float(v)
     if isinstance(v, str) and _NUM.match(v):
         return float(v.strip())
     return None
 
 
 def _timestamp(v):
-    if not isinstance(v, str):
+    if not isinstance(v, str) or isinstance(v, Number):
         return None
     m = _TS.match(v.strip())
     if not m:
@@ -48,7 +51,7 @@ def parse(line: str, extras=()):
     if not line.strip():
         return None
     try:
-        obj = json.loads(line.strip(), object_pairs_hook=list)
+        obj = json.loads(line.strip(), object_pairs_hook=list, parse_int=Number, parse_float=Number)
     except ValueError:
         obj = None
     if not isinstance(obj, list):

@@ -38,12 +38,7 @@ def _check(spark, folder, got_rows, extras=(), only_rescued=False):
             assert have_rescued is None, (key, have_rescued)
         else:
             assert list(have_rescued) == list(rescued), key
-            for k, v in rescued.items():
-                hv = have_rescued[k]
-                if v is not None and R._number(v) is not None and R._number(hv) is not None:
-                    assert R.same_number(R._number(hv), R._number(v))
-                else:
-                    assert hv == v, (key, k, hv, v)
+            assert have_rescued == rescued, key
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
@@ -67,7 +62,7 @@ def test_cast_turbine_id(spark, small):
         if not v.strip():
             continue
         try:
-            obj = json.loads(v.strip())
+            obj = json.loads(v.strip(), parse_int=R.Number, parse_float=R.Number)
         except ValueError:
             assert (f, n) not in got
             continue
@@ -76,8 +71,7 @@ def test_cast_turbine_id(spark, small):
         if raw is None:
             assert have_raw is None and have_id is None
             continue
-        text = raw if isinstance(raw, str) else json.dumps(raw)
-        assert have_raw == text or float(have_raw) == float(text)
+        assert have_raw == raw
         num = R._number(raw)
         want = None if num is None or math.isnan(num) or math.isinf(num) else math.trunc(num)
         if want is not None and not (-(2**31) <= want < 2**31):
@@ -91,12 +85,31 @@ def test_turbine_id_edge_values(spark):
     from gustline.functions.turbine import turbine_id_as_int
 
     cases = [("7", 7), ("7.0", 7), (" 7.9 ", 7), ("-7.9", -7), ("bad", None), ("", None), (None, None),
-             ("NaN", None), ("1e3", 1000), ("2147483648", None), ("-2147483648", -2147483648)]
+             ("NaN", None), ("1e3", 1000), ("2147483648", None), ("-2147483648", -2147483648),
+             ("6.9999999", 6), ("7d", None), ("0x1p3", None), ("2147483647.9999999", 2147483647), (".5", 0), ("-0.9", 0),
+             ("7.000000e+00", 7), ("1e40", None)]
     df = spark.createDataFrame(cases, "raw string, want int")
     got = df.select("want", turbine_id_as_int(F.col("raw")).alias("id")).collect()
     assert all(r.want == r.id for r in got), got
 
 
+def test_only_whole_objects_count_as_parsed(spark):
+    # Made-up lines: broken, doubled and oddly written readings.
+    lines = {
+        '{"ID": 1}{"ID": 2}': None, '{"ID": 1} junk': None, '{"ID": 1},{"ID": 2}': None, "{'ID': 1}": None,
+        '{"ID": 1}]x[': None, '{"ID": 1.2.3}': None, "[1]": None, "null": None, '{"ID": 7d}': None,
+        ' {"ID": 7.000000e+00, "TEMP": 3.170000e+01} ': {"TEMP": "3.170000e+01"},
+        '{"ID": "7d", "AN3": "0x1p3", "TIMESTAMP": "T12:30"}': {"AN3": "0x1p3", "ID": "7d", "TIMESTAMP": "T12:30"},
+        '{"TIMESTAMP": 2026, "AN4": -1.50}': {"TIMESTAMP": "2026"},
+        '{"NOTE": "a \\"1\\" 2", "X": [1, 2.5], "Y": {"z": 3}}': {"NOTE": 'a "1" 2', "X": "[1,2.5]", "Y": '{"z":3}'},
+    }
+    rows = [("f", i, line) for i, line in enumerate(lines)]
+    got = P.rescue_lines(spark.createDataFrame(rows, "file_name string, line_no bigint, value string")).collect()
+    rescued = {r.line_no: json.loads(r["_rescued_data"]) for r in got}
+    for i, (line, want) in enumerate(lines.items()):
+        assert rescued[i] == (want or {"_raw": line}), line
+
+
 def test_infer_schema_stored_and_typed(spark, small):
     got = {r.column_name: r.data_type for r in P.infer_landing_schema(spark, small).collect()}
     assert got["TIMESTAMP"] == "string"
