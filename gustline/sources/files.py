@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Declared schema of the power feed.
 POWER_SCHEMA = (
@@ -68,6 +69,21 @@ def register_location(spark: SparkSession, name: str, path: str, comment: str |
     spark.catalog.createTable(name, path=path, source=fmt, description=comment)
 
 
+def register_partitions(spark: SparkSession, name: str, path: str, schema: StructType, partition: str, comment: str = "") -> None:
+    """Name a folder of ``partition=<number>`` folders as a catalog table with the given columns.
+
+    The partitions present now are recorded; register again after adding some.
+    """
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    at, about = (x.replace("\\", "\\\\").replace("'", "\\'") for x in (path, comment))
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}, `{partition}` bigint) USING parquet "
+        f"PARTITIONED BY (`{partition}`) LOCATION '{at}' COMMENT '{about}'"
+    )
+    spark.catalog.recoverPartitions(name)
+
+
 def create_typed_table(spark: SparkSession, name: str, ddl: str, path: str) -> None:
     """Create (or replace) an empty typed Parquet table stored at ``path``."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -26,7 +26,7 @@ from gustline.functions import landing as L
 from gustline.functions.turbine import SENSORS, turbine_id_as_int
 from gustline.operators.labelling import label_readings
 from gustline.operators.quality import Expectation, apply_expectations, metric_rows, read_metrics, summarize_metrics, write_batch_metrics
-from gustline.sources.files import STATUS_SCHEMA, register_location
+from gustline.sources.files import STATUS_SCHEMA
 from gustline.streaming.ingest import (
     LINE_NO,
     bronze_schema,
@@ -45,10 +45,10 @@ VALID_ID = Expectation("valid_id", "id IS NOT NULL", "warn")
 KNOWN_STATUS = Expectation("valid_id", "status IS NOT NULL", "drop")
 
 COMMENTS = {
-    "bronze": "raw turbine readings ingested incrementally from landing JSON, with schema evolution and rescued data",
-    "silver": "cleaned turbine readings: id as int, unnecessary columns dropped, rescued rows excluded",
-    "status": "turbine status labels loaded incrementally from Parquet drops",
-    "gold": "turbine readings labelled with their status, for analysis and machine learning",
+    "bronze": "every landing line once; what did not fit the schema is in _rescued_data",
+    "silver": "readings that parsed in full and name a turbine; id is an int",
+    "status": "last delivered health status files, each taken once",
+    "gold": "silver readings of turbines with a known status",
 }
 
 
@@ -72,7 +72,7 @@ class QualityPipeline:
     evolve: bool = True
     max_files_per_trigger: int = 1000
     prefix: str = "turbine_"
-    suffix: str = "_dlt"
+    suffix: str = ""
 
     def layer(self, stage: str) -> Layer:
         return Layer(self.root, f"{self.prefix}{stage}{self.suffix}")
@@ -91,10 +91,11 @@ class QualityPipeline:
             stream = landing_stream(spark, self.landing, self.max_files_per_trigger)
             try:
                 run_available(stream, handle, bronze.checkpoint)
-                return
+                break
             except Exception as error:
                 if SchemaWidened.MARKER not in str(error):
                     raise
+        self.register(spark)
 
     def _batch_handler(self, spark: SparkSession, extras: list):
         bronze, silver, gold, status = (self.layer(s) for s in ("bronze", "silver", "gold", "status"))
@@ -138,10 +139,9 @@ class QualityPipeline:
 
     def register(self, spark: SparkSession) -> None:
         """Name the four tables in the catalog with their comments, and the metrics as a view."""
+        schemas = self.schemas(spark)
         for stage, comment in COMMENTS.items():
-            layer = self.layer(stage)
-            if layer.exists(spark):
-                register_location(spark, layer.name, layer.data, comment=comment)
+            self.layer(stage).register(spark, schemas[stage], comment)
         self.metrics(spark).createOrReplaceTempView(f"{self.prefix}quality_metrics")
 
     def metrics(self, spark: SparkSession) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from gustline.sources import fs
+from gustline.sources.files import register_partitions
 
 BATCH_COLUMN = "ingest_batch"
 BATCH_LOG_SCHEMA = "batch_id bigint, files bigint, lines bigint, rows bigint"
@@ -72,6 +73,11 @@ class Layer:
         full = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])
         return spark.readStream.schema(full).parquet(self.data)
 
+    def register(self, spark: SparkSession, schema: StructType, comment: str = "") -> None:
+        """Make the committed batches readable from SQL under the layer's name."""
+        if self.exists(spark):
+            register_partitions(spark, self.name, self.data, schema, BATCH_COLUMN, comment)
+
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.data}/{BATCH_COLUMN}={int(batch_id)}")
 

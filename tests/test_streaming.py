@@ -103,3 +103,16 @@ def test_stream_starts_from_inferred_schema(spark, scratch):
     _write(f"{scratch}/landing/f.json", [_reading(1, TEMP=3)])
     ingest_landing(spark, f"{scratch}/landing", bronze, evolve=False)
     assert [r.TEMP for r in bronze.read(spark).collect()] == ["3"]
+
+
+def test_tables_are_readable_from_sql_after_each_run(spark, scratch):
+    landing = f"{scratch}/my drop's 100% folder/landing"
+    status = spark.createDataFrame([(1, "healthy"), (2, "damaged")], "id int, status string")
+    pipeline = Medallion(f"{scratch}/my tables", landing, lambda: status)
+    for run, lines in enumerate(([_reading(i) for i in range(10)], [_reading(i, TEMP=1.50) for i in range(7)]), start=1):
+        _write(f"{landing}/f{run}.json", lines)
+        pipeline.run(spark)
+        for stage in ("bronze", "silver", "gold"):
+            rows = spark.sql(f"SELECT count(*) AS n FROM turbine_{stage}").head()["n"]
+            assert rows == pipeline.read(spark, stage).count() == (10, 17)[run - 1]
+    assert spark.sql("SELECT count(TEMP) AS n FROM turbine_gold").head()["n"] == 7
