@@ -93,6 +93,8 @@ def test_runs_are_logged_gated_and_promoted(spark, small, scratch):
     T.train_and_register(spark, small, store, grid=(3, 4))
     versions = sorted((r.version, r.stage) for r in store.versions(spark).collect())
     assert versions == [(1, "Archived"), (2, "Production")]
+    run2 = T.train_and_register(spark, small, store, grid=(3,))[0].first()
+    assert store.production_path(spark, "turbine_gbt") == run2.model_path
     path = store.production_path(spark, "turbine_gbt")
     assert path in {r.model_path for r in store.runs(spark).collect()}
     assert store.load(path) is not None
@@ -100,6 +102,34 @@ def test_runs_are_logged_gated_and_promoted(spark, small, scratch):
         T.train_and_register(spark, small, ModelStore(f"{scratch}/strict"), grid=(3,), threshold=1.0)
 
 
+def test_a_run_below_the_gate_leaves_production_in_place(spark, small, scratch):
+    from gustline.operators.model_store import ModelStore
+
+    store = ModelStore(f"{scratch}/store")
+    good = store.log_run(spark, ("a" * 32, "turbine_gbt", "FINISHED", 1.0, 1.0, 0.9999, 1.0, "/models/a")).first()
+    store.promote(spark, "turbine_gbt", good.run_id)
+    T.train_and_register(spark, small, store, grid=(3,), threshold=0.9998)
+    assert store.production_path(spark, "turbine_gbt") == "/models/a"
+    assert store.runs(spark).count() == 2
+
+
+def test_earlier_predictions_stay_readable(spark, small):
+    first = S.batch_score_turbines(spark, small)
+    rows = first.count()
+    S.batch_score_turbines(spark, small)
+    assert first.count() == rows == spark.table(S.PREDICTIONS_TABLE).count()
+
+
+def test_depth_search_chooses_the_best_and_bounds_the_trees(spark, medium):
+    grid = (3, 15)
+    scores = T.tune_tree_depth(spark, medium, grid).collect()
+    best = max(scores, key=lambda r: (r.avg_weighted_f1, -r.max_depth))
+    assert [r.max_depth for r in scores if r.chosen] == [best.max_depth] and best.avg_weighted_f1 >= 0.8
+    train, _ = T.split_features(spark, medium)
+    deep = C.tree_model(C.fit_single(train, 15))
+    assert all(t.numNodes <= 2 / C.LEAST_NODE_SHARE for t in deep.trees)
+
+
 def test_accuracy_by_turbine_matches_brute_force(spark, small):
     from collections import defaultdict
 
