@@ -48,14 +48,14 @@ def is_blank(value: Column) -> Column:
     return value.rlike(r"^\s*$")
 
 
-def _one_object(line: Column) -> Column:
-    """The line as a string map; null unless it is one JSON object and nothing else.
+def _one_object(line: Column, kind: str = "string") -> Column:
+    """The line as a map to values of a kind; null unless it is one JSON object and nothing else.
 
     The object is read as an array's element in front of a closing mark.  Content
     after the object breaks the array or adds elements.
     """
     array = F.from_json(
-        F.concat(F.lit("["), line, F.lit(',{"":""}]')), "array<map<string,string>>", {"allowSingleQuotes": "false"}
+        F.concat(F.lit("["), line, F.lit(',{"":""}]')), f"array<map<string,{kind}>>", {"allowSingleQuotes": "false"}
     )
     return F.when(F.size(array) == 2, F.get(array, F.lit(0)))
 
@@ -148,13 +148,15 @@ def parse_lines(lines: DataFrame, value: str = "value", extra_columns=(), keep=N
 
 
 def key_types(lines: DataFrame, value: str = "value", keep=()) -> DataFrame:
-    """One row per key of each parsable line: (kept columns, key, kind).
+    """One row per key of each parsable line: (kept columns, key, kind, first).
+
+    ``first`` is false for a key that the line has before in another case.
 
     ``kind`` is number, string, boolean, null or other (objects and arrays);
     unparsable non-blank lines give one row with key ``_corrupt_record`` and
     kind ``corrupt``.
     """
-    typed = F.from_json(stripped(F.col(value)), "map<string,variant>")
+    typed = _one_object(stripped(F.col(value)), "variant")
     staged = lines.filter(~is_blank(F.col(value))).select(*[F.col(c) for c in keep], typed.alias("__m"))
     kinds = F.transform_values(F.col("__m"), lambda k, v: F.schema_of_variant(v))
     exploded = staged.select(
@@ -162,7 +164,11 @@ def key_types(lines: DataFrame, value: str = "value", keep=()) -> DataFrame:
         F.when(F.col("__m").isNull(), F.map_from_arrays(F.array(F.lit(CORRUPT_KEY)), F.array(F.lit("CORRUPT"))))
         .otherwise(kinds)
         .alias("__t"),
-    ).select(*[F.col(c) for c in keep], F.explode("__t").alias("key", "__type"))
+    ).select(
+        *[F.col(c) for c in keep],
+        F.transform(F.map_keys("__t"), lambda k: F.lower(k)).alias("__keys"),
+        F.posexplode("__t").alias("__at", "key", "__type"),
+    )
     t = F.upper(F.col("__type"))
     kind = (
         F.when(t == "CORRUPT", F.lit("corrupt"))
@@ -172,7 +178,8 @@ def key_types(lines: DataFrame, value: str = "value", keep=()) -> DataFrame:
         .when(t == "VOID", F.lit("null"))
         .otherwise(F.lit("other"))
     )
-    return exploded.select(*[F.col(c) for c in keep], "key", kind.alias("kind"))
+    first = F.array_position("__keys", F.lower("key")) == F.col("__at") + 1
+    return exploded.select(*[F.col(c) for c in keep], "key", kind.alias("kind"), first.alias("first"))
 
 
 def preferred_spelling(keyed: DataFrame, group_col: str = "key_lower", spelling_col: str = "key") -> DataFrame:
@@ -184,6 +191,31 @@ def preferred_spelling(keyed: DataFrame, group_col: str = "key_lower", spelling_
     return best
 
 
+def column_types(typed: DataFrame) -> DataFrame:
+    """``column_name, data_type`` per key of ``key_types`` rows, keys compared ignoring case.
+
+    The type is double when every non-null value is a JSON number, boolean when
+    every one is a boolean, else string; the name is the most frequent spelling.
+    """
+    typed = typed.filter(F.col("kind") != "corrupt").withColumn("key_lower", F.lower("key"))
+    kinds = typed.groupBy("key_lower").agg(
+        F.count_if(~F.col("kind").isin("null", "number")).alias("non_numbers"),
+        F.count_if(~F.col("kind").isin("null", "boolean")).alias("non_booleans"),
+    )
+    data_type = F.when(F.col("non_numbers") == 0, "double").when(F.col("non_booleans") == 0, "boolean").otherwise("string")
+    return preferred_spelling(typed).join(kinds, "key_lower").select(
+        F.col("name").alias("column_name"), data_type.alias("data_type")
+    )
+
+
+def typed_columns(lines: DataFrame, columns, value: str = "value") -> DataFrame:
+    """Parsable lines as columns ``[(name, type)]``, matched to keys ignoring case; what does not fit is null."""
+    keys = lines.select(as_map(F.col(value)).alias("__m")).filter("__m IS NOT NULL")
+    return keys.select(
+        *(F.expr(_first_value("__m", n.replace("'", "\\'"))).try_cast(t).alias(n) for n, t in columns)
+    )
+
+
 def new_keys(lines: DataFrame, order=(), value: str = "value", fields=READING_FIELDS) -> list:
     """Keys outside ``fields`` (compared ignoring case), each named by its first spelling.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions import turbine as T
-from gustline.operators.labelling import BROADCAST_ROW_LIMIT, fits_broadcast, label_aggregates, label_readings
+from gustline.operators.labelling import BROADCAST_ROW_LIMIT, label_aggregates, label_readings
 
 
 def gold_row_count(silver: DataFrame, status: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -253,7 +253,7 @@ def late_readings_by_file(readings: DataFrame, hours: float = 1.0, accuracy: int
     Late data decides how far back a windowed job must look.  The median
     comes from a mergeable quantile sketch (``percentile_approx``; exact for
     files of fewer than ``accuracy`` readings), so a very large file is still
-    summarised map-side; the second pass is a broadcast of one row per file.
+    summarised map-side; adaptive execution broadcasts the medians if they are few.
     """
     stamped = readings.filter(F.col("TIMESTAMP").isNotNull()).select(
         "source_file", F.unix_micros(F.col("TIMESTAMP")).alias("_us")
@@ -262,7 +262,7 @@ def late_readings_by_file(readings: DataFrame, hours: float = 1.0, accuracy: int
         F.percentile_approx("_us", 0.5, accuracy).alias("_median_us"), F.count(F.lit(1)).alias("readings")
     )
     lateness = (F.col("_median_us") - F.col("_us")) / F.lit(3_600_000_000.0)
-    joined = stamped.join(F.broadcast(medians) if fits_broadcast(medians) else medians, "source_file")
+    joined = stamped.join(medians, "source_file")
     per_file = joined.groupBy("source_file").agg(
         F.first("readings").cast("bigint").alias("readings"),
         F.first("_median_us").alias("_median_us"),

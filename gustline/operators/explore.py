@@ -43,7 +43,7 @@ def _stats(df, columns):
     aggs = []
     for c in columns:
         aggs += [
-            F.count(F.lit(1)).alias(f"{c}_n"),
+            F.count(c).alias(f"{c}_n"),
             F.stddev_samp(c).alias(f"{c}_s"),
             F.min(c).alias(f"{c}_lo"),
             F.max(c).alias(f"{c}_hi"),
@@ -66,32 +66,34 @@ def _indices(first, last):
 
 
 def density_1d(values: DataFrame, columns=("AN3", "SPEED"), points: int = 256, bins_per_h: int = 50) -> DataFrame:
-    """Kernel density of each column on ``points`` grid points: (column, x, density)."""
-    results = None
-    for c in columns:
-        col_df = values.select(F.col(c).cast("double").alias("v")).filter(_valid("v"))
-        axis = _axis(_stats(col_df, ["v"]), "v", 1, points, bins_per_h)
-        if axis is None:
-            continue
-        bins = col_df.groupBy(F.floor((F.col("v") - F.lit(axis["lo"])) / F.lit(axis["width"])).alias("b")).agg(
-            F.count(F.lit(1)).alias("k")
-        )
-        center = F.lit(axis["lo"]) + (F.col("b") + F.lit(0.5)) * F.lit(axis["width"])
-        first, last = _grid_reach(center, axis, "x")
-        spread = bins.select(
-            center.alias("c"), F.col("k"), F.explode(_indices(first, last)).alias("i")
-        )
-        x = F.lit(axis["start"]) + F.col("i") * F.lit(axis["step"])
-        contrib = spread.select("i", x.alias("x"), (F.col("k") * _phi((x - F.col("c")) / F.lit(axis["h"]))).alias("w"))
-        dens = contrib.groupBy("i", "x").agg((F.sum("w") / F.lit(axis["n"] * axis["h"])).alias("density"))
-        grid = values.sparkSession.range(points).select(
-            F.col("id").cast("int").alias("i"), (F.lit(axis["start"]) + F.col("id") * F.lit(axis["step"])).alias("x")
-        )
-        full = grid.join(dens.drop("x"), "i", "left").select(
-            F.lit(c).alias("column"), F.col("x"), F.coalesce(F.col("density"), F.lit(0.0)).alias("density")
-        )
-        results = full if results is None else results.unionByName(full)
-    return results
+    """Kernel density of each column on ``points`` grid points: (column, x, density).
+
+    All columns share one pass for their ranges and one for their bins.  Columns
+    without spread have no density and are left out.
+    """
+    valid = values.select(*(F.when(_valid(c), F.col(c).cast("double")).alias(c) for c in columns))
+    stats = _stats(valid, columns)
+    axes = {c: axis for c in columns if (axis := _axis(stats, c, 1, points, bins_per_h))}
+    if not axes:
+        return values.sparkSession.createDataFrame([], "column string, x double, density double")
+
+    def of(name: str):
+        """That number of the row's column."""
+        return F.element_at(F.create_map(*(F.lit(v) for c, a in axes.items() for v in (c, float(a[name])))), F.col("column"))
+
+    each = [F.struct(F.lit(c).alias("column"), F.floor((F.col(c) - a["lo"]) / a["width"]).alias("b")) for c, a in axes.items()]
+    bins = valid.select(F.inline(F.array(*each))).where("b IS NOT NULL").groupBy("column", "b").agg(F.count(F.lit(1)).alias("k"))
+    bins = bins.select("column", "k", (of("lo") + (F.col("b") + 0.5) * of("width")).alias("c"))
+    low = F.greatest(F.lit(0), F.ceil((F.col("c") - _REACH * of("h") - of("start")) / of("step"))).cast("int")
+    high = F.least(F.lit(points - 1), F.floor((F.col("c") + _REACH * of("h") - of("start")) / of("step"))).cast("int")
+    x = of("start") + F.col("i") * of("step")
+    spread = bins.select("column", "k", "c", F.explode(_indices(low, high)).alias("i"))
+    dens = spread.groupBy("column", "i").agg(F.sum(F.col("k") * _phi((x - F.col("c")) / of("h"))).alias("w"))
+    names = F.array(*(F.lit(c) for c in axes))
+    grid = values.sparkSession.range(points).select(F.col("id").cast("int").alias("i"), F.explode(names).alias("column"))
+    return grid.join(dens, ["column", "i"], "left").select(
+        "column", x.alias("x"), F.coalesce(F.col("w") / (of("n") * of("h")), F.lit(0.0)).alias("density")
+    )
 
 
 def density_2d(values: DataFrame, x_col: str = "AN3", y_col: str = "SPEED", points: int = 64, bins_per_h: int = 20) -> DataFrame:

@@ -3,13 +3,14 @@
 Tables, their checkpoints and stored schemas live together in a generation
 folder ``<root>/gen-<n>``.  A reset starts the next generation: the catalog
 tables are dropped and re-created over fresh folders, the streams start from
-new checkpoints, so every landing file is ingested again exactly once.  Older
-generations are left untouched on storage for the operator to remove.
+new checkpoints, so every landing file is ingested again exactly once.  After the
+switch, the generation before it is deleted with its checkpoints and schemas if
+the same ``Environment`` made it; others are left for the operator to remove.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,7 @@ class Environment:
     power_json: str
     status_table: str = "turbine_status"
     power_table: str = "turbine_power"
+    _made: set = field(default_factory=set, repr=False)
 
     @property
     def _marker(self) -> str:
@@ -51,10 +53,11 @@ class Environment:
 
     def setup(self, spark: SparkSession, reset: bool = False) -> bool:
         """Reset when asked or when the power table is missing; returns whether it reset."""
-        if not reset and fs.exists(spark, self.power_path(spark)):
+        if not reset and fs.exists(spark, f"{self.power_path(spark)}/_SUCCESS"):
             if not spark.catalog.tableExists(self.status_table):
                 spark.catalog.createTable(self.status_table, path=self.status_path(spark), source="parquet")
             return False
+        before = self.tables(spark)
         if fs.exists(spark, self._marker) or fs.exists(spark, self.tables(spark)):
             fs.write_text(spark, self._marker, str(self.generation(spark) + 1))
         for table in (self.power_table, self.status_table):
@@ -62,6 +65,10 @@ class Environment:
         load_power(spark, self.power_json, self.power_path(spark), self.power_table)
         create_typed_table(spark, self.status_table, "id int, status string", self.status_path(spark))
         load_new_files(spark, self.status_table, self.status_dir)
+        self._made.add(self.tables(spark))
+        if before in self._made and before != self.tables(spark):
+            fs.delete_folder(spark, before)
+            self._made.remove(before)
         return True
 
     def ingest(self, spark: SparkSession):

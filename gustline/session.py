@@ -36,9 +36,9 @@ def shared_root(spark: SparkSession) -> str:
     local-mode session, where every task runs on one machine, gets a local
     folder when none is configured.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root, chosen = spark.conf.get("spark.checkpoint.dir", None), spark.sparkContext.getCheckpointDir()
+    if not root or (chosen and root.split(":", 1)[-1].strip("/") not in chosen):
+        root = chosen or root  # setCheckpointDir wins over the setting, as in Spark
     if not root and spark.sparkContext.master.startswith("local"):
         # One machine runs everything in local mode, so a local folder is shared by all tasks.
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gustline-state-"))

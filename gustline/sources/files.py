@@ -7,7 +7,7 @@ Parquet, catalog tables over existing files, and a manifest of landing files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -90,6 +90,11 @@ def create_typed_table(spark: SparkSession, name: str, ddl: str, path: str) -> N
     spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{path}'")
 
 
+def plain_path(path: Column) -> Column:
+    """A path as file systems take it; ``_metadata.file_path`` has spaces and other characters encoded."""
+    return F.regexp_replace(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), r"^file:/+", "file:///")
+
+
 def data_files(spark: SparkSession, path: str) -> DataFrame:
     """Data files under ``path`` (recursively): path, length and modification time.
 
@@ -119,11 +124,11 @@ def file_manifest(spark: SparkSession, path: str) -> DataFrame:
     Lines are counted by a text scan grouped by the file each line came from,
     so the work is spread over the files rather than done on the driver.
     """
-    files = data_files(spark, path)
+    files = data_files(spark, path).withColumn("path", F.regexp_replace("path", r"^file:/+", "file:///"))
     lines = (
         spark.read.option("recursiveFileLookup", True)
         .text(path)
-        .select(F.col("_metadata.file_path").alias("path"))
+        .select(plain_path(F.col("_metadata.file_path")).alias("path"))
         .groupBy("path")
         .agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
     )

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder and all in it.  Only for folders that the caller made itself in this run."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text document (a stored schema, a marker) atomically enough for one writer."""
     fs, p = _fs_and_path(spark, path)

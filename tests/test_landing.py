@@ -110,8 +110,23 @@ def test_only_whole_objects_count_as_parsed(spark):
         assert rescued[i] == (want or {"_raw": line}), line
 
 
+def test_a_key_in_two_cases_counts_one_line_and_the_view_is_typed(spark, scratch):
+    from gustline.plans.tables import explore_landing
+
+    # made-up readings
+    spark.createDataFrame([('{"ID": 1, "id": 2, "S": "x"}',), ('{"ID": 3}',), ('{"ID": 4} x',)], "value string").write.text(f"{scratch}/a")
+    got = {r.key: tuple(r)[1:] for r in explore_landing(spark, f"{scratch}/a", "explored").collect()}
+    assert got == {"ID": (2, 2, 0, 0), "S": (1, 0, 1, 0), "_corrupt_record": (1, 0, 0, 0)}
+    assert sorted(map(tuple, spark.sql("SELECT ID + 1, S FROM explored").collect())) == [(2.0, "x"), (4.0, None)]
+
+
 def test_infer_schema_stored_and_typed(spark, small):
+    from gustline.streaming.ingest import stored_extra_columns
+    from gustline.streaming.medallion import Medallion
+
     got = {r.column_name: r.data_type for r in P.infer_landing_schema(spark, small).collect()}
+    bronze = Medallion(P.ingest_root(spark, small), "unused", lambda: None).bronze
+    assert stored_extra_columns(spark, bronze) == [c for c in sorted(got) if c.upper() not in P.FIELD_NAMES]
     assert got["TIMESTAMP"] == "string"
     assert got["AN3"] == "string"  # numbers also arrive as text in the sample
     assert "ID" in got and "SPEED" in got

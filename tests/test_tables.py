@@ -1,6 +1,8 @@
 import math
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from gustline.plans import tables as TB
 from gustline.sources import files as IO
 
@@ -46,3 +48,17 @@ def test_load_new_files_once_and_by_name(spark, scratch):
     assert load_new_files(spark, "test_status_once", f"{scratch}/drop") == 1
     got = sorted(tuple(r) for r in spark.table("test_status_once").collect())
     assert got == sorted([(1, "healthy"), (1, "healthy"), (2, None), (3, "damaged")])
+
+
+def test_paths_with_spaces_and_percent_signs(spark, scratch):
+    from gustline.operators.versioned import VersionedTable
+    from gustline.sources.files import file_manifest
+
+    table = VersionedTable(f"{scratch}/my 5% table+1")
+    table.write(spark, spark.range(100).repartition(3).toDF("n"))
+    table.delete(spark, F.col("n") < 10)
+    assert table.read(spark).count() == 90
+    table.restore(spark, 0)
+    assert table.read(spark).count() == 100
+    spark.range(7).selectExpr("string(id)").coalesce(1).write.text(f"{scratch}/a 5% b+c")
+    assert [r.lines for r in file_manifest(spark, f"{scratch}/a 5% b+c").collect()] == [7]
