@@ -247,6 +247,30 @@ def sensor_drift_daily(silver: DataFrame, channels=tuple(T.SENSORS)) -> DataFram
     )
 
 
+def power_forecast_error(predictions: DataFrame, power: DataFrame) -> DataFrame:
+    """Forecast error per UTC day and whole hours of lead: (day, lead_hours, forecasts, matched, mae, bias).
+
+    Exact copies count once on both sides.  Measured power is a turbine's mean in a
+    ten-minute slot; forecasts without a value or a measurement are counted, not matched.
+    """
+    measured = power.distinct().filter(F.col("power").isNotNull() & ~F.isnan("power"))
+    measured = measured.groupBy("turbine_id", "date").agg(F.avg(F.col("power").cast("double")).alias("measured"))
+    lead = F.floor((F.unix_micros("date") - F.unix_micros("issued_at")) / 3_600_000_000)
+    predicted = F.col("predicted_power").cast("double")
+    error = F.when(~F.isnan(predicted), predicted - F.col("measured"))
+    return (
+        predictions.distinct()
+        .join(measured, ["turbine_id", "date"], "left")
+        .groupBy(F.to_date("date").alias("day"), lead.alias("lead_hours"))
+        .agg(
+            F.count(F.lit(1)).alias("forecasts"),
+            F.count(error).alias("matched"),
+            F.avg(F.abs(error)).alias("mae"),
+            F.avg(error).alias("bias"),
+        )
+    )
+
+
 def late_readings_by_file(readings: DataFrame, hours: float = 1.0, accuracy: int = 10000) -> DataFrame:
     """Per landing file: readings taken more than ``hours`` before the file's median reading time.
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gustline.operators import dashboards as D
 from gustline.plans import inputs
+from gustline.session import prepare
+from gustline.sources.tables import read_table
 
 # Gold in SQL: readings with an id, left-joined to status on the numeric id.
 GOLD_SQL = """
@@ -205,6 +207,25 @@ def power_prediction_view(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql("SELECT * FROM turbine_power_prediction")
 
 
+POWER_FORECAST_ERROR_SQL = """
+WITH measured AS (
+    SELECT turbine_id, date, avg(CAST(power AS DOUBLE)) AS measured FROM (SELECT DISTINCT * FROM power_readings)
+    WHERE power IS NOT NULL AND NOT isnan(power) GROUP BY ALL
+), pairs AS (
+    SELECT p.*, CASE WHEN NOT isnan(p.predicted_power) THEN p.predicted_power - m.measured END AS error
+    FROM (SELECT DISTINCT * FROM power_predictions) p LEFT JOIN measured m ON p.turbine_id = m.turbine_id AND p.date = m.date
+)
+SELECT CAST(date AS DATE) AS day, CAST(floor((epoch_us(date) - epoch_us(issued_at)) / 3600000000) AS BIGINT) AS lead_hours,
+    count(*) AS forecasts, count(error) AS matched, avg(abs(error)) AS mae, avg(error) AS bias
+FROM pairs GROUP BY ALL
+"""
+
+
+def power_forecast_error(spark: SparkSession, folder: str) -> DataFrame:
+    """How far power forecasts were off, by day and lead time."""
+    return D.power_forecast_error(read_table(prepare(spark), folder, "power_predictions"), inputs.power(spark, folder))
+
+
 def power_curve_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Measured minus expected power per turbine and 1 m/s wind band, with the under-performing share."""
     return D.power_curve_gap(inputs.power(spark, folder))

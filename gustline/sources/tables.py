@@ -9,6 +9,7 @@ BASE_TABLES = (
     "reading_lines",
     "turbine_status",
     "power_readings",
+    "power_predictions",
     "model_runs",
     "model_promotions",
 )

@@ -14,6 +14,7 @@ TABLES = (
     "reading_lines",
     "turbine_status",
     "power_readings",
+    "power_predictions",
     "model_runs",
     "model_promotions",
 )

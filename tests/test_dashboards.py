@@ -14,6 +14,7 @@ CASES = [
     (P.wind_rose_corrected, P.WIND_ROSE_CORRECTED_SQL),
     (P.wind_rose_by_status, P.WIND_ROSE_BY_STATUS_SQL),
     (P.power_curve_gap, P.POWER_CURVE_GAP_SQL),
+    (P.power_forecast_error, P.POWER_FORECAST_ERROR_SQL),
     (P.duplicate_deliveries, P.DUPLICATE_DELIVERIES_SQL),
     (P.sensor_drift_daily, P.SENSOR_DRIFT_DAILY_SQL),
 ]
