@@ -114,21 +114,25 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES) -
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [row.tobytes() for weights in term_weights(batch["text"]) for row in weights]
+            rows = [row.astype(np.float16).tobytes() for weights in term_weights(batch["text"]) for row in weights]
             yield pa.record_batch({"label": batch["label"], "weights": pa.array(rows, pa.binary())})
 
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("of"))
-    rows = texts.select("doc_id", "label", "text").mapInArrow(describe, "label double, weights binary").collect()
-    if not rows:
+    rows = texts.select("label", "text").mapInArrow(describe, "label double, weights binary").toArrow()
+    if not len(rows):
         return QualityModel(np.zeros((TERMS, 1), np.float32), np.zeros((1, 1), np.float32), np.array([0.5]))
-    weights = np.frombuffer(b"".join(r["weights"] for r in rows), np.float32).reshape(len(rows), TERMS)
+    labels = rows["label"].to_numpy()
+    weights = np.concatenate([np.frombuffer(w.as_buffer(), np.float16) for w in rows["weights"]]).reshape(-1, TERMS)
+    weights = weights.astype(np.float32)
+    del rows
     # Common terms say little: each is scaled by its spread, with a floor against noise from rare ones.
-    scale = 1 / (weights.std(axis=0) + 0.01)
-    scaled = weights * scale
-    _, axes = np.linalg.eigh(scaled.T @ scaled)
-    model = QualityModel((scale[:, None] * axes[:, -LATENT:]).astype(np.float32), None, np.array([r["label"] for r in rows]))
-    model.examples = model.vectors(weights)
-    return model
+    spread = np.einsum("ij,ij->j", weights, weights) / len(weights) - weights.mean(axis=0) ** 2
+    scale = 1 / (np.sqrt(np.maximum(spread, 0)) + 0.01)
+    weights *= scale
+    axes = np.linalg.eigh(weights.T @ weights)[1][:, -LATENT:]
+    examples = weights @ axes
+    examples /= np.maximum(np.linalg.norm(examples, axis=1, keepdims=True), 1e-12)
+    return QualityModel((scale[:, None] * axes).astype(np.float32), examples.astype(np.float32), labels)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, into: str = "quality_score") -> DataFrame:
