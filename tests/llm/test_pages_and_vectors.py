@@ -57,6 +57,18 @@ def test_neighbour_recall(spark, medium):
     assert len(right & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(right)
 
 
+def test_neighbour_recall_among_many_vectors(spark):
+    vectors = np.random.default_rng(4).normal(size=(12_000, 64)).astype(np.float32)
+    frame = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id bigint, embedding array<float>")
+    queries = neighbours.usable(frame).where("vec_id % 100 = 0").withColumnRenamed("vec_id", "query_id")
+    found = neighbours.search(neighbours.build_graph(frame), queries).collect()
+    right = set()
+    for q in range(0, len(vectors), 100):
+        apart = ((vectors - vectors[q]) ** 2).sum(axis=1)
+        right |= {(q, int(i)) for i in np.argsort(apart)[1:11]}
+    assert len(right & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(right)
+
+
 def test_hosts(spark):
     urls = {
         "http://A.Example.com:80/x?y#z": "a.example.com", "https://u:p@b.example./": "b.example", "nonsense": None,
