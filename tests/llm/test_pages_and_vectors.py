@@ -45,6 +45,8 @@ def test_neighbours_of_few_odd_vectors(spark):
     found = neighbours.search(neighbours.build_graph(vectors), queries).orderBy("query_id", "rank").collect()
     want = [(q, n, i, pytest.approx(d)) for q in (3, 23, 43, 63, 83, 103) for n, (i, d) in enumerate(nearest_by_force(rows, q, 10), 1)]
     assert [tuple(r) for r in found] == want
+    many = neighbours.search(neighbours.build_graph(vectors, k=75), queries.where("query_id = 3")).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in many] == [(i, pytest.approx(d)) for i, d in nearest_by_force(rows, 3, 75)]
     none = neighbours.build_graph(vectors.limit(0))
     assert neighbours.search(none, queries).count() == 0
 
