@@ -2,9 +2,9 @@
 
 Each text gets several short MinHash signatures.  Sorted, every one of them is a
 tree of prefixes, and the texts below a branch are likely to be alike: the longer
-the shared prefix, the likelier.  The join starts with long prefixes and shortens
-them until the links found so far show that the wanted share of all links has been
-found.  Whatever shares a branch is compared exactly.
+the shared prefix, the likelier.  The join takes the longest prefixes at which even
+the least similar of the texts to link meet with the wanted chance.  Whatever shares
+a branch is compared exactly.
 """
 
 from __future__ import annotations
@@ -98,7 +98,7 @@ def sign(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n bigint, content binary, signature binary")
 
 
-def detection(similarity: np.ndarray | float, depth: int) -> np.ndarray | float:
+def detection(similarity: float, depth: int) -> float:
     """Chance that two sets of a given similarity share a prefix of ``depth`` in some tree."""
     return 1 - (1 - similarity**depth) ** TREES
 
@@ -130,12 +130,11 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
 
 def compare_group(
     nodes: np.ndarray, copies: np.ndarray, side: np.ndarray, sets: list[np.ndarray], signatures: np.ndarray,
-    tree: int, depth: int, before: int, least: float,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Links in a group: the linked texts, the smallest text each is tied to here, their links, and links by similarity.
+    tree: int, depth: int, least: float,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Links in a group: the linked texts, the smallest text each is tied to here, and their links.
 
-    A pair counts where it meets first: in no earlier tree at this depth, and in no
-    tree at the longer depth ``before``.  With two sides only pairs across count.
+    A pair counts where it meets first, in no earlier tree.  With two sides only pairs across count.
     """
     size = np.array([len(s) for s in sets], np.float32)
     common = _overlaps(sets)
@@ -147,46 +146,32 @@ def compare_group(
     now = _prefixes(signatures, depth)
     for t in range(tree):
         linked &= now[:, t, None] != now[:, t]
-    if before:
-        earlier = _prefixes(signatures, before)
-        for t in range(TREES):
-            linked &= earlier[:, t, None] != earlier[:, t]
     some = linked.any(axis=1)
-    linked, alike, names = linked[some][:, some], alike[some][:, some], nodes[some]
+    linked, names = linked[some][:, some], nodes[some]
     root = names.copy()
     while len(root):
         lower = np.minimum(root, np.where(linked, root, np.iinfo(np.int64).max).min(axis=1))
         if (lower == root).all():
             break
         root = lower
-    levels = np.bincount(np.minimum((alike[linked] * 100 + 1e-4).astype(int), 100), minlength=101)
-    return names, root, linked @ copies[some], levels // 2
+    return names, root, linked @ copies[some]
 
 
-def _verify(groups: DataFrame, depth: int, before: int, least: float) -> DataFrame:
-    """Compare the members of each group; rows without ``a`` count pairs (``links``) by percent of similarity (``b``)."""
+def _verify(groups: DataFrame, depth: int, least: float) -> DataFrame:
+    """Compare the members of each group: ``a`` is tied to ``b`` and has so many ``links`` there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            levels, out = np.zeros(101, np.int64), []
+            out = []
             for tree, members in zip(batch["tree"].to_pylist(), batch["members"], strict=True):
                 members = members.values
                 rows = {(r["node"], r["signature"]): r for r in members.to_pylist()}.values()  # repeated rows are one
                 node, copies, side = (np.array([r[c] for r in rows]) for c in ("node", "copies", "side"))
                 signatures = np.frombuffer(b"".join(r["signature"] for r in rows), np.uint32).reshape(-1, TREES, DEPTH)
                 sets = [np.frombuffer(r["shingles"], np.uint64) for r in rows]
-                *found, by_level = compare_group(node, copies, side, sets, signatures, tree, depth, before, least)
-                levels += by_level
-                out.append(found)
+                out.append(compare_group(node, copies, side, sets, signatures, tree, depth, least))
             a, b, links = (np.concatenate(x).astype(np.int64) for x in zip(*out, strict=True)) if out else [np.zeros(0, np.int64)] * 3
-            at = np.flatnonzero(levels)
-            yield pa.record_batch(
-                {
-                    "a": pa.array([*a.tolist(), *[None] * len(at)], pa.int64()),
-                    "b": pa.array(np.append(b, at)),
-                    "links": pa.array(np.append(links, levels[at])),
-                }
-            )
+            yield pa.record_batch({"a": a, "b": b, "links": links})
 
     return groups.mapInArrow(run, "a bigint, b bigint, links bigint")
 
@@ -220,8 +205,8 @@ def similar_texts(docs: DataFrame, least: float = 0.8, recall: float = 0.9999) -
     alike.  Rows without an id are left out; rows that share one are one document in
     the classes.
 
-    ``recall`` is the share of links to find, as estimated from the similarities of
-    those found.  Equal sets are compared once, whatever their number.  Groups of
+    ``recall`` is the chance to find a link of similarity ``least``; closer ones are
+    likelier found.  Equal sets are compared once, whatever their number.  Groups of
     different but similar texts are compared in blocks, and only counts leave a task.
     """
     docs = docs.where(F.col("doc_id").isNotNull()).withColumn("doc_id", F.col("doc_id").cast("long"))
@@ -233,56 +218,38 @@ def similar_texts(docs: DataFrame, least: float = 0.8, recall: float = 0.9999) -
         classes.select("content", F.col("one.doc_id").alias("node"), "one.n", "one.signature", "copies"), "text-classes"
     )
 
-    depth, before, found, done = DEPTH, 0, [], None
-    levels = np.zeros(101)
-    similarity = np.maximum(np.arange(101) / 100, least)
-    while True:
-        prefix = [
-            F.struct(F.lit(t).alias("tree"), F.xxhash64(F.expr(f"substring(signature, {4 * DEPTH * t + 1}, {4 * depth})")).alias("prefix"))
-            for t in range(TREES)
-        ]
-        branches = classes.where("n > 0").select("content", "node", "n", F.inline(F.array(*prefix)))
-        groups = (
-            branches.groupBy("tree", "prefix")
-            .agg(F.count(F.lit(1)).alias("size"), F.sum("n").alias("total"), F.bit_xor(F.xxhash64("content")).alias("who"))
-            .where("size > 1")
-            .groupBy("size", "who")  # the same texts often meet in several trees
-            .agg(F.min(F.struct("tree", "prefix", "total")).alias("at"))
-        )
-        groups = stored(groups if done is None else groups.join(done, ["size", "who"], "left_anti"), "text-groups")
-        done = groups.select("size", "who") if done is None else done.union(groups.select("size", "who"))
-        blocks = F.ceil(F.greatest(F.col("size") / BLOCK_TEXTS, F.col("at.total") / BLOCK_SHINGLES))
-        members = branches.join(groups.select("at.tree", "at.prefix", blocks.alias("blocks")), ["tree", "prefix"])
-        members = stored(members.select("content", "node", "tree", "prefix", "blocks"), "text-members")
-        sets = _shingle_sets(docs, members.select("node").distinct())
-        block = F.pmod(F.xxhash64("content"), F.col("blocks"))
-        pieces = (
-            members.withColumn("block", block)
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-            .join(sets, "content")
-            .join(classes.select("content", "copies", "signature"), "content")
-            .groupBy("tree", "prefix", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-            .agg(
-                F.collect_list(
-                    F.struct("node", "copies", (F.col("block") > F.col("other")).alias("side"), "signature", "shingles")
-                ).alias("members")
-            )
+    depth = next((d for d in range(DEPTH, 1, -1) if detection(least, d) >= recall), 1)
+    prefix = [
+        F.struct(F.lit(t).alias("tree"), F.xxhash64(F.expr(f"substring(signature, {4 * DEPTH * t + 1}, {4 * depth})")).alias("prefix"))
+        for t in range(TREES)
+    ]
+    branches = classes.where("n > 0").select("content", "node", "n", F.inline(F.array(*prefix)))
+    groups = (
+        branches.groupBy("tree", "prefix")
+        .agg(F.count(F.lit(1)).alias("size"), F.sum("n").alias("total"), F.bit_xor(F.xxhash64("content")).alias("who"))
+        .where("size > 1")
+        .groupBy("size", "who")  # the same texts often meet in several trees
+        .agg(F.min(F.struct("tree", "prefix", "total")).alias("at"))
+    )
+    groups = stored(groups, "text-groups")
+    blocks = F.ceil(F.greatest(F.col("size") / BLOCK_TEXTS, F.col("at.total") / BLOCK_SHINGLES))
+    members = branches.join(groups.select("at.tree", "at.prefix", blocks.alias("blocks")), ["tree", "prefix"])
+    members = stored(members.select("content", "node", "tree", "prefix", "blocks"), "text-members")
+    sets = _shingle_sets(docs, members.select("node").distinct())
+    block = F.pmod(F.xxhash64("content"), F.col("blocks"))
+    pieces = (
+        members.withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .join(sets, "content")
+        .join(classes.select("content", "copies", "signature"), "content")
+        .groupBy("tree", "prefix", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .agg(
+            F.collect_list(
+                F.struct("node", "copies", (F.col("block") > F.col("other")).alias("side"), "signature", "shingles")
+            ).alias("members")
         )
-        links = stored(_verify(pieces.select("tree", "members"), depth, before, least), "text-links")
-        found.append(links.where("a is not null"))
-        for row in links.where("a is null").groupBy("b").agg(F.sum("links").alias("n")).collect():
-            levels[row["b"]] += row["n"]
-        likely = levels / detection(similarity, depth)  # all links there are, by similarity
-        if levels.sum() >= recall * likely.sum() and levels.sum() or detection(least, depth) >= recall or depth == 1:
-            break
-        before = depth
-        depth -= 1
-        while depth > 1 and (likely * detection(similarity, depth)).sum() < recall * likely.sum():
-            depth -= 1
-
-    links = found[0]
-    for more in found[1:]:
-        links = links.union(more)
+    )
+    links = stored(_verify(pieces.select("tree", "members"), depth, least), "text-links")
     classes_of = components(links.select("a", "b"))
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     linked = classes.select("content", "node", "copies").join(counts, "node", "left").join(classes_of, "node", "left")

@@ -52,6 +52,16 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {r.doc_id: (r.class_id, r.n_links) for r in similar_texts(docs).collect()} == {i: (root[i], links[i]) for i in root}
 
 
+def test_near_copies_do_not_hide_less_similar_pairs(spark):
+    texts = [f"{prose(9, 404)} w{i}" for i in range(450)]
+    for seed in range(1000, 1800):  # 40 shingles, and the same with 10 more
+        text = prose(seed, 54)
+        texts += [" ".join(text.split()[:44]), text]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: (r.class_id, r.n_links) for r in similar_texts(docs).collect()}
+    assert got == {i: (0, 449) if i < 450 else (i - i % 2, 1) for i in range(len(texts))}
+
+
 def test_components(spark):
     pick = random.Random(4)
     pairs = [(i, i + 1) for i in range(30)] + [(pick.randint(100, 160), pick.randint(100, 160)) for _ in range(40)] + [(7, None)]
