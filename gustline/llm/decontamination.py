@@ -19,7 +19,7 @@ from gustline.sources.tables import read_table
 
 #: Edits allowed for each character of an item.
 EDIT_RATE = 0.05
-#: Shorter items would match ordinary text and are ignored.
+#: Shorter items must occur unchanged and between word borders; single words would match ordinary text and are ignored.
 LEAST_CHARACTERS = 40
 #: Items are sent to the tasks in blocks of about so many characters; each block is one pass over the documents.
 BLOCK_CHARACTERS = 1_000_000
@@ -70,7 +70,12 @@ class ItemFinder:
 
     @staticmethod
     def edits(item: str) -> int:
-        return int(len(item) * EDIT_RATE)
+        return int(len(item) * EDIT_RATE) if len(item) >= LEAST_CHARACTERS else 0
+
+    @staticmethod
+    def stands_alone(text: str, start: int, end: int) -> bool:
+        """Whether no word of ``text`` goes on beyond either end of the passage."""
+        return not (text[max(0, start - 1) : start + 1].isalnum() and start or text[end - 1 : end + 1].isalnum() and end < len(text))
 
     def find(self, text: str | None) -> dict[int, tuple[int, int, str]]:
         """For each item in the text: fewest edits, the item's length, and the passage (about, if edited)."""
@@ -82,6 +87,10 @@ class ItemFinder:
         out = {}
         for n, begins in starts.items():
             name, item = self._items[n]
+            if len(item) < LEAST_CHARACTERS:
+                if any(self.stands_alone(text, b, b + len(item)) for b in begins):
+                    out[name] = min(out.get(name, (len(item) + 1,)), (0, len(item), item))
+                continue
             most = self.edits(item)
             at = text.find(item)
             best = (0, at + len(item)) if at >= 0 else (most + 1, 0)
@@ -103,13 +112,13 @@ class ItemFinder:
 
 
 def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    """The benchmark's distinct items in blocks of bounded size; short ones and those without an id are left out."""
+    """The benchmark's distinct items in blocks of bounded size; short single words and those without an id are left out."""
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna().distinct()
     blocks = 1 + (items.agg(F.sum(F.length("text"))).head()[0] or 0) // BLOCK_CHARACTERS
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         found = sorted((r["item_id"], plain(r["text"])) for r in rows)
-        found = [x for x in found if len(x[1]) >= LEAST_CHARACTERS]
+        found = [x for x in found if len(x[1]) >= LEAST_CHARACTERS or " " in x[1]]
         if found:
             yield found
 
@@ -121,7 +130,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``text``; other columns are ignored.  Texts are compared in lower case with
     single spaces.  An item counts as contained if some passage differs from it by
     at most 5% of its characters; ``edits`` is the least such difference.  Items of
-    fewer than 40 characters are ignored.  Null and empty texts contain nothing;
+    fewer than 40 characters must occur unchanged, as whole words; single words among
+    them are ignored.  Null and empty texts contain nothing;
     repeated rows are reported once each.
     """
     out = docs.sparkSession.createDataFrame([], LEAKS)

@@ -108,6 +108,15 @@ def test_leaks_equal_brute_force(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_leak_as_whole_words(spark):
+    texts = ["Q: Who  wrote it?", "who wrote it", "so who wrote items?", "xwho wrote it", "who wrote at", "it", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, "Who wrote it"), (2, "it"), (3, "wrote it?")], "item_id bigint, text string")
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(0, 1, 0), (0, 3, 0), (1, 1, 0)}
+    assert {r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()} == {2, 3, 4, 5, 6}
+
+
 def test_quality_on_held_out_documents(spark, medium):
     scores = quality.score_document_quality(spark, medium).where("held_out")
     labels = spark.read.parquet(f"{medium}/labels.parquet").where("quality is not null")
