@@ -41,12 +41,13 @@ def _steps(part: dict | None, key: str) -> list[dict]:
 
 
 class WordwiseTokenizer:
-    """Token ids of texts, from the contents of a tokenizer file."""
+    """Token ids of texts, from the contents of a tokenizer file; ``lead`` is put before each text that is not empty."""
 
-    def __init__(self, spec: str):
+    def __init__(self, spec: str, lead: str = ""):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
         from tokenizers import Tokenizer
 
+        self._lead = lead
         self._tokenizer = Tokenizer.from_str(spec)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -126,7 +127,10 @@ class WordwiseTokenizer:
             at = first[new]
             self._learn(
                 distinct[new],
-                [raw[s:e].decode() for s, e in zip(starts[at] - (before[at] > 0), words.ends[at], strict=True)],
+                [
+                    (raw[s - 1 : e] if b else self._lead.encode() + raw[s:e]).decode()
+                    for s, e, b in zip(starts[at], words.ends[at], before[at], strict=True)
+                ],
             )
             place = np.searchsorted(self._hashes, distinct)
         return place[which]
@@ -152,7 +156,7 @@ class WordwiseTokenizer:
                 place, whole = np.zeros(0, np.int64), np.diff(texts.bounds) > 0
             raw = texts.data
             encoded = self.encode(
-                [raw[texts.bounds[i] : texts.bounds[i + 1]].tobytes().decode() for i in np.flatnonzero(whole)]
+                [self._lead + raw[texts.bounds[i] : texts.bounds[i + 1]].tobytes().decode() for i in np.flatnonzero(whole)]
             )
             yield texts, words, place, dict(zip(np.flatnonzero(whole).tolist(), encoded, strict=True))
 
