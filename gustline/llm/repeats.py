@@ -304,28 +304,39 @@ def _repeats_in(
     ends, order = np.cumsum(size), np.argsort(names, kind="stable")
     windows = np.cumsum(size[order] - least + 1)
     first, last = _groups(names[order])
-    block = windows[last] // SUFFIXES
-    pieces = _piece_hashes(data)
-    places = [(x, np.uint64(2 * i + 1)) for i, x in enumerate([*range(0, least - PIECE, PIECE), least - PIECE])]
-    for a, b in zip(*_groups(block), strict=True):
+    for a, b in zip(*_groups(windows[last] // SUFFIXES), strict=True):
         chosen = order[first[a] : last[b] + 1]
-        times = size[chosen] - least + 1
-        stretch = np.repeat(chosen, times)
+        length = size[chosen]
+        until = np.cumsum(length)
+        text = data[np.repeat((ends - size)[chosen] - (until - length), length) + np.arange(until[-1])]
+        times = length - least + 1
+        which = np.repeat(np.arange(len(chosen)), times)
         offset = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        start, end = (ends - size)[stretch] + offset, ends[stretch]
-        # Only windows that occur again can begin a repeat.
-        _, which, count = np.unique(sum(pieces[start + x] * f for x, f in places), return_inverse=True, return_counts=True)
-        again = count[which] > 1
-        stretch, offset, start, end = (x[again] for x in (stretch, offset, start, end))
+        start = (until - length)[which] + offset
+        left = np.where(offset > 0, text[start - 1].astype(np.int64), -1)
+        begins = _begin_repeats(text, start, left, least)
+        which, offset, start, left = (x[begins] for x in (which, offset, start, left))
         if not len(start):
             continue
-        suffixes, common = suffix_array(data, start, end)
-        stretch, offset, start = stretch[suffixes], offset[suffixes], start[suffixes]
-        left = np.where(offset > 0, data[start - 1].astype(np.int64), -1)
-        found = scan_intervals(common.tolist(), doc[stretch].tolist(), left.tolist(), least)
+        suffixes, common = suffix_array(text, start, until[which])
+        which, offset, left = (x[suffixes] for x in (which, offset, left))
+        found = scan_intervals(common.tolist(), doc[chosen[which]].tolist(), left.tolist(), least)
         if found:
             suffix, length, earliest = np.array(found).T
-            yield stretch[suffix], offset[suffix], length, stretch[earliest]
+            yield chosen[which[suffix]], offset[suffix], length, chosen[which[earliest]]
+
+
+def _begin_repeats(data: np.ndarray, start: np.ndarray, left: np.ndarray, least: int) -> np.ndarray:
+    """The windows that can begin a maximal repeat: they occur again, and not always after the same byte."""
+    pieces = _piece_hashes(data)
+    places = [*range(0, least - PIECE, PIECE), least - PIECE]
+    hashes = sum(pieces[start + x] * np.uint64(2 * i + 1) for i, x in enumerate(places))
+    order = np.argsort(hashes)
+    first, last = _groups(hashes[order])
+    left = left[order]
+    lowest, highest = np.minimum.reduceat(left, first), np.maximum.reduceat(left, first)
+    fits = (last > first) & ((lowest < highest) | (lowest < 0))
+    return np.sort(order[np.repeat(fits, last - first + 1)])
 
 
 def _compare(dealt: DataFrame, least: int) -> DataFrame:
