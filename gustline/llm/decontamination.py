@@ -8,6 +8,7 @@ algorithm: a whole column of the distance table is one large integer.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -21,6 +22,8 @@ from gustline.sources.tables import read_table
 EDIT_RATE = 0.05
 #: Shorter items must occur unchanged and between word borders; single words would match ordinary text and are ignored.
 LEAST_CHARACTERS = 40
+#: Signs of scripts without spaces between words: Thai to Burmese, Khmer, kana and Chinese characters.  So many in a row are more than a word.
+SPACELESS, LEAST_SPACELESS = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"), 6
 #: Items are sent to the tasks in blocks of about so many characters; each block is one pass over the documents.
 BLOCK_CHARACTERS = 1_000_000
 
@@ -75,7 +78,9 @@ class ItemFinder:
     @staticmethod
     def stands_alone(text: str, start: int, end: int) -> bool:
         """Whether no word of ``text`` goes on beyond either end of the passage."""
-        return not (text[max(0, start - 1) : start + 1].isalnum() and start or text[end - 1 : end + 1].isalnum() and end < len(text))
+        return not any(
+            0 < at < len(text) and text[at - 1 : at + 1].isalnum() and not SPACELESS.search(text, at - 1, at + 1) for at in (start, end)
+        )
 
     def find(self, text: str | None) -> dict[int, tuple[int, int, str]]:
         """For each item in the text: fewest edits, the item's length, and the passage (about, if edited)."""
@@ -111,15 +116,19 @@ class ItemFinder:
         return out
 
 
-def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    """The benchmark's distinct items in blocks of bounded size; short single words and those without an id are left out."""
-    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna().distinct()
+def _is_searched(item: str) -> bool:
+    """Whether an item is more than a single short word."""
+    return len(item) >= LEAST_CHARACTERS or " " in item or len(SPACELESS.findall(item)) >= LEAST_SPACELESS
+
+
+def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
+    """The benchmark's distinct items in blocks of bounded size; short single words are left out."""
+    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset=["text"]).distinct()
     blocks = 1 + (items.agg(F.sum(F.length("text"))).head()[0] or 0) // BLOCK_CHARACTERS
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        found = sorted((r["item_id"], plain(r["text"])) for r in rows)
-        found = [x for x in found if len(x[1]) >= LEAST_CHARACTERS or " " in x[1]]
-        if found:
+        found = [(r["item_id"], plain(r["text"])) for r in rows]
+        if found := [x for x in found if _is_searched(x[1])]:
             yield found
 
 
@@ -131,8 +140,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     single spaces.  An item counts as contained if some passage differs from it by
     at most 5% of its characters; ``edits`` is the least such difference.  Items of
     fewer than 40 characters must occur unchanged, as whole words; single words among
-    them are ignored.  Null and empty texts contain nothing;
-    repeated rows are reported once each.
+    them are ignored, but not six or more characters of a script without spaces.  Items
+    without an id are searched for as well and share one row, with a null ``item_id``.
+    Null and empty texts contain nothing; repeated rows are reported once each.
     """
     out = docs.sparkSession.createDataFrame([], LEAKS)
     for items in item_blocks(benchmark):

@@ -96,7 +96,7 @@ def _groups(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shared_names(docs: DataFrame, least: int, buckets: int, common: int) -> DataFrame:
-    """``doc, names``: names of a document that others have too; without ``doc``, names that very many stretches have.
+    """``doc, name``: names of a document that others have too; without ``doc``, names that very many stretches have.
 
     A name that several documents of one batch have is known to be shared.  Only one
     document then stands for it, so the most common names send a row for each batch.
@@ -133,9 +133,7 @@ def _shared_names(docs: DataFrame, least: int, buckets: int, common: int) -> Dat
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(doc: np.ndarray, name: np.ndarray) -> pa.RecordBatch:
             order = np.argsort(doc, kind="stable")
-            first, last = _groups(doc[order])
-            names = [name[order[a : b + 1]].tobytes() for a, b in zip(first, last, strict=True)]
-            return pa.record_batch({"doc": doc[order[first]], "names": pa.array(names, pa.binary())})
+            return pa.record_batch({"doc": doc[order], "name": name[order].view(np.int64)})
 
         doc, name, count = [], [], []
         for batch in batches:
@@ -154,10 +152,10 @@ def _shared_names(docs: DataFrame, least: int, buckets: int, common: int) -> Dat
             total = np.add.reduceat(count, first)
             many = name[first][total > max(common, total.sum() * buckets // COMMON_NAMES)]
             if len(many):
-                yield pa.record_batch({"doc": pa.array([None], pa.int64()), "names": pa.array([many.tobytes()], pa.binary())})
+                yield pa.record_batch({"doc": pa.nulls(len(many), pa.int64()), "name": many.view(np.int64)})
 
     dealt = docs.select("doc", "text").mapInArrow(deal, "bucket int, known boolean, docs binary, names binary, counts binary")
-    return dealt.repartition(buckets, "bucket").mapInArrow(meet, "doc bigint, names binary")
+    return dealt.repartition(buckets, "bucket").mapInArrow(meet, "doc bigint, name bigint")
 
 
 def _cut_out(texts: DataFrame, least: int, buckets: int, common: np.ndarray) -> DataFrame:
@@ -169,8 +167,8 @@ def _cut_out(texts: DataFrame, least: int, buckets: int, common: np.ndarray) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shared = batch["shared"]
-            of_text = np.repeat(np.arange(len(batch)), [sum(map(len, x)) // 8 for x in shared.to_pylist()])
-            listed = np.frombuffer(b"".join(shared.flatten().to_pylist()), np.uint64)
+            of_text = np.repeat(np.arange(len(batch)), shared.value_lengths().to_numpy())
+            listed = shared.flatten().to_numpy().view(np.uint64)
             pairs = np.sort(mixed(listed + of_text.astype(np.uint64)))
             doc, mark = (batch[c].to_numpy() for c in ("doc", "mark"))
             found: dict[bytes, int] = {}  # the smallest document with some bytes stands for them
@@ -209,7 +207,10 @@ def _cut_out(texts: DataFrame, least: int, buckets: int, common: np.ndarray) ->
             out = []
             for a, b in zip(*_groups(group[order]), strict=True):
                 s = order[a : b + 1]
-                body = b"".join([bodies[i] for i in s.tolist()]) if alone[s[0]] else _packed(np.diff(earliest[s], prepend=0))
+                if alone[s[0]]:
+                    body = pa.compress(b"".join([bodies[i] for i in s.tolist()]), "zstd", asbytes=True)
+                else:
+                    body = _packed(np.diff(earliest[s], prepend=0))
                 out.append(
                     (int(place[s[0]]), not alone[s[0]], _packed(np.diff(doc[row[s]], prepend=0)), mark[row[s]].tobytes(),
                      _packed(start[s].astype(np.int32)), _packed(size[s]), body)
@@ -323,7 +324,12 @@ def _repeats_in(
         found = scan_intervals(common.tolist(), doc[chosen[which]].tolist(), left.tolist(), least)
         if found:
             suffix, length, earliest = np.array(found).T
-            yield chosen[which[suffix]], offset[suffix], length, chosen[which[earliest]]
+            # A repeat inside another of the same stretch adds nothing.
+            order = np.lexsort((-length, offset[suffix], which[suffix]))
+            suffix, length, earliest = suffix[order], length[order], earliest[order]
+            end = which[suffix] << 32 | (offset[suffix] + length)
+            adds = np.append(True, end[1:] > np.maximum.accumulate(end)[:-1])
+            yield tuple(x[adds] for x in (chosen[which[suffix]], offset[suffix], length, chosen[which[earliest]]))
 
 
 def _begin_repeats(data: np.ndarray, start: np.ndarray, left: np.ndarray, least: int) -> np.ndarray:
@@ -357,7 +363,8 @@ def _compare(dealt: DataFrame, least: int) -> DataFrame:
                 if row["known"]:
                     yield rows(doc, mark, start, size, np.cumsum(_unpacked(row["bodies"], np.int64)))
                 else:
-                    data, size = np.frombuffer(row["bodies"], np.uint8), size.astype(np.int64)
+                    data, size = pa.decompress(row["bodies"], int(size.sum()), "zstd"), size.astype(np.int64)
+                    data = np.frombuffer(data, np.uint8)
                     held.append((doc, mark, start, data, size, window_names(data, least)[np.cumsum(size) - size]))
         if held:
             doc, mark, start, data, size, names = (np.concatenate(x) for x in zip(*held, strict=True))
@@ -382,9 +389,8 @@ def _find(texts: DataFrame, docs: DataFrame, least: int, common: int) -> DataFra
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     plain = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"), "text")
     names = stored(_shared_names(plain, least, buckets, common), "shared-passages")
-    many = names.where("doc is null").select("names").collect()
-    many = np.unique(np.frombuffer(b"".join(r["names"] for r in many), np.uint64))
-    of_doc = names.where("doc is not null").groupBy("doc").agg(F.collect_list("names").alias("shared"))
+    many = np.unique(names.where("doc is null").select("name").toArrow()["name"].to_numpy().view(np.uint64))
+    of_doc = names.where("doc is not null").groupBy("doc").agg(F.collect_list("name").alias("shared"))
     dealt = _cut_out(texts.join(of_doc.hint("shuffle_hash"), "doc"), least, buckets, many)
     return _compare(dealt.repartition(buckets, "bucket"), least)
 

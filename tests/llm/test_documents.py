@@ -117,6 +117,17 @@ def test_short_items_leak_as_whole_words(spark):
     assert {r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()} == {2, 3, 4, 5, 6}
 
 
+def test_items_without_spaces_or_ids_leak(spark):
+    # Invented questions; the second is the last syllables of a longer Thai sentence.
+    texts = ["前文。世界上最高的山峰是哪一座山？後文", "ประเทศไทยมีกี่จังหวัด", "最高的", "who was it that wrote it", "世界"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    items = [(1, "世界上最高的山峰是哪一座山"), (2, "มีกี่จังหวัด"), (3, "世界"), (None, "that wrote it"), (None, "who was it"), (None, None)]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 2), (3, None)]
+    assert {r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()} == {2, 4}
+
+
 def test_quality_on_held_out_documents(spark, medium):
     scores = quality.score_document_quality(spark, medium).where("held_out")
     labels = spark.read.parquet(f"{medium}/labels.parquet").where("quality is not null")

@@ -2,6 +2,7 @@ import hashlib
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,3 +97,19 @@ def test_the_entry_in_force_decides(spark):
     got = judge_captures(seen.withColumn("fetched_at", F.to_timestamp("day")), entries).collect()
     assert sorted((r.page_id, r.keep) for r in got) == sorted((i, c[2]) for i, c in enumerate(captures) for _ in range(2))
     assert judge_captures(seen.limit(0).withColumn("fetched_at", F.to_timestamp("day")), entries).count() == 0
+
+
+def test_search_finds_neighbours_in_many_small_clusters(spark):
+    """Made-up vectors in more clusters than there are entry nodes, each far from the others."""
+    random = np.random.default_rng(6)
+    vectors = np.repeat(random.normal(size=(600, 16)), 15, axis=0) + 0.02 * random.normal(size=(9000, 16))
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(9000), "embedding": pa.array(vectors.tolist(), pa.list_(pa.float32()))}))
+    queries = neighbours.usable(table).where("vec_id % 50 = 0").withColumnRenamed("vec_id", "query_id")
+    found = neighbours.search(neighbours.build_graph(table), queries).groupBy("query_id").agg(F.collect_set("vec_id").alias("near"))
+    exact = vectors.astype(np.float32).astype(float)
+    right = 0
+    for row in found.collect():
+        apart = ((exact - exact[row.query_id]) ** 2).sum(axis=1)
+        apart[row.query_id] = np.inf
+        right += len(set(row.near) & set(np.argsort(apart)[:10].tolist()))
+    assert right >= 0.9 * 10 * 180
