@@ -95,8 +95,8 @@ def plain_path(path: Column) -> Column:
     return F.regexp_replace(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), r"^file:/+", "file:///")
 
 
-def data_files(spark: SparkSession, path: str) -> DataFrame:
-    """Data files under ``path`` (recursively): path, length and modification time.
+def data_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Data files under one or more paths (recursively): path, length and modification time.
 
     Only file metadata is read; the binary content column is pruned away.
     """
@@ -109,15 +109,6 @@ def data_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def file_sizes(spark: SparkSession, files) -> DataFrame:
-    """Path and length of the given files (metadata only)."""
-    if not files:
-        return spark.createDataFrame([], "path string, length bigint")
-    return spark.read.format("binaryFile").load(list(files)).select(
-        "path", F.col("length").cast("bigint").alias("length")
-    )
-
-
 def file_manifest(spark: SparkSession, path: str) -> DataFrame:
     """Landing files with size, line count and modification time, one row per file.
 
