@@ -70,7 +70,7 @@ def turbine_id_as_int(raw: Column) -> Column:
     Plain numbers are cut at the point, which is exact for any number of
     digits; exponent forms go through double.
     """
-    text = F.trim(raw.cast("string"))
+    text = F.regexp_replace(raw.cast("string"), r"^\s+|\s+$", "")
     whole = F.regexp_extract(text, r"^[+]?(-?[0-9]*)([.][0-9]*)?$", 1)
     plain = text.rlike(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$")
     exponent = text.rlike(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)[eE][+-]?[0-9]+$")

@@ -24,30 +24,35 @@ def first_rows(features: DataFrame, n: int = 1000) -> DataFrame:
     return features.orderBy(*[F.col(c).asc() for c in FEATURE_COLUMNS]).limit(n)
 
 
-def split_unit(columns, seed: int):
-    """A number in [0, 1) that depends only on the row's values and the seed."""
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in columns])
-    return F.pmod(h, F.lit(1 << 40)).cast("double") / F.lit(float(1 << 40))
+#: Copies of a row dealt out by one task at a time.
+COPIES_AT_ONCE = 10_000
 
 
-def hash_split(df: DataFrame, weights=(0.9, 0.1), seed: int = 5, names=("train", "test"), columns=None) -> DataFrame:
+def _copies(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, with a column ``_copy`` that numbers equal ones.
+
+    Equal rows are counted before they are dealt out again, so a row with very many
+    copies is neither moved nor numbered in one task.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(COPIES_AT_ONCE).cast("long"))).alias("_start")
+    last = F.least(F.col("_start") + COPIES_AT_ONCE, F.col("_n")) - 1
+    return counted.select("*", starts).select(*df.columns, F.explode(F.sequence("_start", last)).alias("_copy"))
+
+
+def hash_split(df: DataFrame, weights=(0.9, 0.1), seed: int = 5, names=("train", "test")) -> DataFrame:
     """Label each row with a split name, repeatably for a seed.
 
     Unlike ``randomSplit``, the assignment does not depend on how the input is
-    partitioned or ordered: it is a hash of the row's values and the seed.
+    partitioned or ordered: it is a hash of the seed, the row's values and its number
+    among equal rows, so copies of a row are split by the weights as well.
     """
-    columns = columns or df.columns
-    total = float(sum(weights))
-    u = split_unit(columns, seed)
-    bounds, acc = [], 0.0
-    for w in weights[:-1]:
-        acc += w / total
-        bounds.append(acc)
-    expr = None
-    for name, bound in zip(names[:-1], bounds):
-        expr = F.when(u < F.lit(bound), F.lit(name)) if expr is None else expr.when(u < F.lit(bound), F.lit(name))
-    expr = F.lit(names[-1]) if expr is None else expr.otherwise(F.lit(names[-1]))
-    return df.withColumn("split", expr)
+    hashed = F.pmod(F.xxhash64(F.lit(seed), *df.columns, "_copy"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    split, reached = F.lit(names[-1]), 1.0
+    for name, weight, after in reversed(list(zip(names[:-1], weights[:-1], weights[1:], strict=True))):
+        reached -= after / sum(weights)
+        split = F.when(hashed < reached, name).otherwise(split)
+    return _copies(df).withColumn("split", split).drop("_copy")
 
 
 def label_index(features: DataFrame, column: str = "status") -> DataFrame:

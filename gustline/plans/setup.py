@@ -2,7 +2,7 @@
 
 Tables, their checkpoints and stored schemas live together in a generation
 folder ``<root>/gen-<n>``.  A reset starts the next generation: the catalog
-tables are dropped and re-created over fresh folders, the streams start from
+tables, also those that another process made, are dropped and re-created over fresh folders, the streams start from
 new checkpoints, so every landing file is ingested again exactly once.  After the
 switch, the generation before it is deleted with its checkpoints and schemas if
 the same ``Environment`` made it; others are left for the operator to remove.
@@ -60,7 +60,7 @@ class Environment:
         before = self.tables(spark)
         if fs.exists(spark, self._marker) or fs.exists(spark, self.tables(spark)):
             fs.write_text(spark, self._marker, str(self.generation(spark) + 1))
-        for table in (self.power_table, self.status_table):
+        for table in (self.power_table, self.status_table, *self.medallion(spark).names.values()):
             spark.sql(f"DROP TABLE IF EXISTS {table}")
         load_power(spark, self.power_json, self.power_path(spark), self.power_table)
         create_typed_table(spark, self.status_table, "id int, status string", self.status_path(spark))

@@ -23,6 +23,15 @@ def delete_folder(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files of one folder into another; moving the rest after a stop is safe."""
+    fs, folder = _fs_and_path(spark, source)
+    for status in fs.listStatus(folder) if fs.exists(folder) else []:
+        name = status.getPath().getName()
+        if name[0] not in "._":
+            fs.rename(status.getPath(), _fs_and_path(spark, f"{target}/{name}")[1])
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text document (a stored schema, a marker) atomically enough for one writer."""
     fs, p = _fs_and_path(spark, path)
