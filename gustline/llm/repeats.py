@@ -325,8 +325,8 @@ def _repeats_in(
         if found:
             suffix, length, earliest = np.array(found).T
             # A repeat inside another of the same stretch adds nothing.
-            order = np.lexsort((-length, offset[suffix], which[suffix]))
-            suffix, length, earliest = suffix[order], length[order], earliest[order]
+            by_place = np.lexsort((-length, offset[suffix], which[suffix]))
+            suffix, length, earliest = (x[by_place] for x in (suffix, length, earliest))
             end = which[suffix] << 32 | (offset[suffix] + length)
             adds = np.append(True, end[1:] > np.maximum.accumulate(end)[:-1])
             yield tuple(x[adds] for x in (chosen[which[suffix]], offset[suffix], length, chosen[which[earliest]]))

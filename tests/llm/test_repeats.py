@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from gustline.llm import repeats
 from gustline.llm.repeats import LAST, find_repeats, remove_repeats, scan_intervals, suffix_array
 
 
@@ -89,3 +90,18 @@ def test_intervals_hold_all_occurrences_and_skip_what_a_longer_repeat_covers():
     found = scan_intervals(common.tolist(), doc[order].tolist(), left, 2)
     # "xabcd", "abcd" and "ab" follow different letters; "bcd" and "b" always follow an a, and "cd" a b.
     assert {(int(doc[order[s]]), int(offset[order[s]]), n) for s, n, _ in found} == {(1, 0, 5), (1, 1, 4), (2, 1, 4), (3, 1, 2)}
+
+
+def test_stretches_compared_in_small_blocks_give_the_same_repeats(monkeypatch):
+    random = np.random.default_rng(3)
+    common = random.integers(97, 123, (30, 60)).astype(np.uint8)
+    bodies = [np.append(common[i], random.integers(97, 123, 8).astype(np.uint8)) for i in np.repeat(np.arange(30), 4)]
+    data, size = np.concatenate(bodies), np.full(120, 68)
+    names, doc = np.repeat(np.arange(30), 4).astype(np.uint64), np.tile(np.arange(4), 30)
+
+    def found():
+        return {tuple(map(int, row)) for part in repeats._repeats_in(data, size, names, doc, 50) for row in zip(*part, strict=True)}
+
+    whole = found()
+    monkeypatch.setattr(repeats, "SUFFIXES", 100)
+    assert found() == whole and {s for s, *_ in whole} == {i for i in range(120) if i % 4}
