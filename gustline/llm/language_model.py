@@ -33,8 +33,10 @@ END = CLASSES
 FREQUENT = 1_000_000
 #: Training cuts texts into pieces of so many words; scoring does not.
 PIECE = 256
-#: The first rounds use so many documents, only to find starting values for the rounds over all.
-START_DOCUMENTS, START_ROUNDS = 1000, 15
+#: The first rounds use so many pieces of all texts, only to find starting values for the rounds over all.
+START_PIECES, START_ROUNDS = 4096, 15
+#: Texts are scored side by side in tables of at most so many words, or one by one if longer.
+TABLE = 16_000_000
 SMOOTH = 0.1
 
 
@@ -130,8 +132,8 @@ def _side_by_side(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return table, np.searchsorted(-length, -np.arange(length[0]), "left")
 
 
-def expected_counts(hmm: Hmm, pieces: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One Baum-Welch pass: expected counts of first states, of steps, and of classes by state."""
+def expected_counts(hmm: Hmm, pieces: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """One Baum-Welch pass: expected counts of first states, of steps and of classes by state, and the log10 probability."""
     table, active = _side_by_side(pieces)
     steps, n = table.shape
     ahead = np.zeros((steps, n, STATES), np.float32)
@@ -154,7 +156,7 @@ def expected_counts(hmm: Hmm, pieces: list[np.ndarray]) -> tuple[np.ndarray, np.
     of_state = np.stack(
         [np.bincount(table.ravel(), weights=ahead[:, :, k].ravel(), minlength=CLASSES + 1) for k in range(STATES)], axis=1
     )
-    return ahead[0].sum(axis=0), moves * hmm.step, of_state
+    return ahead[0].sum(axis=0), moves * hmm.step, of_state, np.log10(scale, dtype=np.float64).sum()
 
 
 def refit(first: np.ndarray, moves: np.ndarray, of_state: np.ndarray) -> Hmm:
@@ -170,8 +172,22 @@ def _cut(classes: list[bytes]) -> list[np.ndarray]:
     return [r[i : i + PIECE] for r in rows for i in range(0, len(r), PIECE)]
 
 
+def _some_pieces(sequences: DataFrame) -> list[np.ndarray]:
+    """At most ``START_PIECES`` pieces, chosen by a hash from the pieces of all texts."""
+    size = 2 * PIECE  # a class takes two bytes
+    starts = F.sequence(F.lit(1), F.octet_length("classes"), F.lit(size))
+    pieces = F.transform(starts, lambda at: F.substring("classes", at, F.lit(size)))
+    rows = sequences.select("doc_id", F.posexplode(pieces).alias("nth", "piece"))
+    chosen = rows.orderBy(F.xxhash64("doc_id", "nth"), "doc_id", "nth", "piece").limit(START_PIECES)
+    return _cut([r["piece"] for r in chosen.select("piece").collect()])
+
+
+#: Numbers that a Baum-Welch pass gathers: expected counts and, last, the log10 probability.
+GATHERED = STATES + STATES**2 + STATES * (CLASSES + 1) + 1
+
+
 def _all_counts(hmm: Hmm, pieces: list[np.ndarray]) -> np.ndarray:
-    total = np.zeros(STATES + STATES**2 + STATES * (CLASSES + 1))
+    total = np.zeros(GATHERED)
     pieces = sorted(pieces, key=len)
     for i in range(0, len(pieces), 1024):
         total += np.concatenate([x.ravel() for x in expected_counts(hmm, pieces[i : i + 1024])])
@@ -179,14 +195,15 @@ def _all_counts(hmm: Hmm, pieces: list[np.ndarray]) -> np.ndarray:
 
 
 def _from_counts(total: np.ndarray) -> Hmm:
-    first, moves, of_state = np.split(total, [STATES, STATES + STATES**2])
+    first, moves, of_state, _ = np.split(total, [STATES, STATES + STATES**2, GATHERED - 1])
     return refit(first, moves.reshape(STATES, STATES), of_state.reshape(-1, STATES))
 
 
-def train(docs: DataFrame, rounds: int = 3) -> LanguageModel:
+def train(docs: DataFrame, gain: float = 0.001, rounds: int = 20) -> LanguageModel:
     """Learn from all texts of ``docs`` (``doc_id``, ``text``; null counts as empty).
 
-    Word counts cover every text, and so does each of the ``rounds`` of Baum-Welch.
+    Word counts cover every text, and so does each round of Baum-Welch.  Rounds follow until
+    one raises the mean log10 probability of a word by less than ``gain``, at most ``rounds``.
     """
     counts = stored(count_words(docs), "word-counts")
     sequences = stored(_sequences(docs), "word-classes")
@@ -200,11 +217,12 @@ def train(docs: DataFrame, rounds: int = 3) -> LanguageModel:
     random = np.random.default_rng(5)
     noise = np.exp(random.normal(size=(CLASSES + 1, STATES)))
     hmm = refit(np.ones(STATES), np.eye(STATES) * 9 * STATES + 1, class_totals[:, None] * noise)
-    sample = sequences.orderBy(F.xxhash64("doc_id"), "doc_id").limit(START_DOCUMENTS).select("classes").collect()
-    pieces = _cut([r["classes"][: 2 * 20_000] for r in sample])
+    pieces = _some_pieces(sequences)
     for _ in range(START_ROUNDS if pieces else 0):
         hmm = _from_counts(_all_counts(hmm, pieces))
 
+    size = counts.agg(F.count(F.lit(1)).alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).head()
+    tokens, before = size["n"] + texts, -np.inf
     for _ in range(rounds if texts else 0):
         model = hmm
 
@@ -217,19 +235,18 @@ def train(docs: DataFrame, rounds: int = 3) -> LanguageModel:
                 yield pa.record_batch({"cell": np.arange(len(total), dtype=np.int32), "n": total})
 
         cells = sequences.select("classes").mapInArrow(run, "cell int, n double").groupBy("cell").agg(F.sum("n").alias("n"))
-        total = np.zeros(STATES + STATES**2 + STATES * (CLASSES + 1))
+        total = np.zeros(GATHERED)
         for r in cells.collect():  # as many rows as the model has numbers
             total[r["cell"]] = r["n"]
         hmm = _from_counts(total)
-    size = counts.agg(F.count(F.lit(1)).alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).head()
-    return LanguageModel(hmm, counts, size["n"] + texts, size["words"] + (texts > 0), texts, class_totals)
+        if total[-1] - before < gain * tokens:
+            break
+        before = total[-1]
+    return LanguageModel(hmm, counts, tokens, size["words"] + (texts > 0), texts, class_totals)
 
 
-def log_likelihoods(hmm: Hmm, sequences: list[np.ndarray]) -> np.ndarray:
-    """Log10 probability of each whole sequence of classes by the scaled forward recursion."""
-    if not sequences:
-        return np.zeros(0)
-    order = np.argsort([-len(s) for s in sequences], kind="stable")
+def _side_by_side_likelihoods(hmm: Hmm, sequences: list[np.ndarray]) -> np.ndarray:
+    """Log10 probability of each sequence; the longest must come first."""
     table, active = _side_by_side(sequences)
     out, state = np.zeros(len(sequences)), None
     for t in range(len(table)):
@@ -238,8 +255,20 @@ def log_likelihoods(hmm: Hmm, sequences: list[np.ndarray]) -> np.ndarray:
         scale = state.sum(axis=1)
         out[:m] += np.log10(scale)
         state /= scale[:, None]
-    result = np.empty(len(sequences))
-    result[order] = out
+    return out
+
+
+def log_likelihoods(hmm: Hmm, sequences: list[np.ndarray]) -> np.ndarray:
+    """Log10 probability of each whole sequence of classes by the scaled forward recursion.
+
+    Sequences of similar length are taken together, so a very long one makes no room for the others as long.
+    """
+    order = np.argsort([-len(s) for s in sequences], kind="stable")
+    result, i = np.zeros(len(sequences)), 0
+    while i < len(order):
+        group = order[i : i + max(1, TABLE // len(sequences[order[i]]))]
+        result[group] = _side_by_side_likelihoods(hmm, [sequences[k] for k in group])
+        i += len(group)
     return result
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.llm.wordwise import tokenizer
-from gustline.session import fresh_workspace
+from gustline.session import shared_root
 from gustline.sources.fs import exists
 from gustline.sources.tables import read_table
 
@@ -83,10 +83,14 @@ def count_tokens(docs: DataFrame, spec: str, cache: str, limit: int = 512) -> Da
     )
 
 
-def count_document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Byte-level token counts of the folder's documents, with a new cache.
+def count_document_tokens(
+    spark: SparkSession, folder: str, tokenizers: str | None = None, cache: str | None = None
+) -> DataFrame:
+    """Byte-level token counts of the folder's documents.
 
-    ``tokenizers`` is the folder of tokenizer files, by default ``$TOKENIZER_DIR``.
+    ``tokenizers`` is the folder of tokenizer files, by default ``$TOKENIZER_DIR``.  All runs
+    share one cache under ``spark.checkpoint.dir`` unless ``cache`` names another; a text that
+    any of them has counted is not encoded again.
     """
     spec = read_spec(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return count_tokens(read_table(spark, folder, "documents"), spec, fresh_workspace(spark, "token-counts"))
+    return count_tokens(read_table(spark, folder, "documents"), spec, cache or f"{shared_root(spark)}/gustline/token-counts")

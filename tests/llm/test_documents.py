@@ -1,4 +1,7 @@
+import math
 import random
+import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import duckdb
@@ -152,6 +155,40 @@ def test_chances_of_all_short_texts_sum_to_one():
     assert sum(10 ** language_model.log_likelihoods(hmm, every)) == pytest.approx(1)
 
 
+def test_word_counts_alone_equal_brute_force(spark, odd_rows):
+    odd_rows = odd_rows.where("doc_id < 8")  # the others hold letters and signs of many kinds
+    held_out = F.col("doc_id").isin(5, 7)
+    model = language_model.train(odd_rows.where(~held_out))
+    ends = -1
+
+    def tokens(row):
+        return [*re.findall(r"[^\x20\x09-\x0D]+", (row.text or "").lower()), ends]
+
+    known = Counter(t for row in odd_rows.where(~held_out).collect() for t in tokens(row))
+    rows = {row.doc_id: tokens(row) for row in odd_rows.collect()}
+    for r in language_model.score_texts(odd_rows, model).collect():
+        words = rows[r.doc_id]
+        score = sum(math.log10((known[w] + 0.1) / (known.total() + 0.1 * (len(known) + 1))) for w in words)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in known for w in words), known.total())
+        assert r.base_score == pytest.approx(score)
+
+
+def test_one_long_text_among_short_ones_takes_little_memory():
+    import numpy as np
+
+    random_ = np.random.default_rng(1)
+    states, classes = language_model.STATES, language_model.CLASSES + 1
+    hmm = language_model.Hmm(*(random_.dirichlet(np.ones(states), n).squeeze() for n in (1, states)), random_.dirichlet(np.ones(classes), states).T)
+    short = [random_.integers(0, classes, n).astype(np.uint16) for n in random_.integers(1, 40, 9_999)]
+    want = language_model.log_likelihoods(hmm, short)
+    long = random_.integers(0, classes, 100_000).astype(np.uint16)
+    tracemalloc.start()
+    got = language_model.log_likelihoods(hmm, [*short, long])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert got[:-1] == pytest.approx(want) and got[-1] < -100_000 and peak < 200e6
+
+
 def test_rare_words_are_counted_like_frequent_ones(spark, small, monkeypatch):
     want = {r.doc_id: r for r in language_model.score_documents(spark, small).collect()}
     monkeypatch.setattr(language_model, "FREQUENT", 300)

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from gustline.llm.token_counts import count_tokens
+from gustline.llm.token_counts import count_document_tokens, count_tokens
 from gustline.llm.token_records import frame, read_token_records, unframe, write_token_records
 from gustline.llm.wordwise import tokenizer
 
@@ -41,6 +41,13 @@ def test_counts_of_odd_rows_and_a_second_run(spark, odd_rows, no_rows, scratch,
     assert stored.count() == stored.select("digest").distinct().count() == 7
 
 
+def test_later_runs_encode_nothing_again(spark, small, monkeypatch):
+    want = sorted(map(tuple, count_document_tokens(spark, small).collect()))
+    # Without a tokenizer, a text that has to be encoded stops the job.
+    monkeypatch.setattr("gustline.llm.token_counts.tokenizer", None)
+    assert sorted(map(tuple, count_document_tokens(spark, small).collect())) == want
+
+
 def test_records_round_trip(odd_rows, no_rows, scratch, tokenizer_spec):
     spec = tokenizer_spec("word_bpe_49k.json")
     whole = Tokenizer.from_str(spec)
