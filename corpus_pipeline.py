@@ -24,9 +24,13 @@ from gustline.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that look more like those labelled good than like those labelled poor."""
+    """Documents that look more like those labelled good than like those labelled poor.
+
+    Null and empty texts score the share of good labels.  Equal texts go or stay together.
+    """
     model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
-    return score_quality(docs, model, "_quality").where("_quality >= 0.5").drop("_quality")
+    score = max(docs.columns, key=len) + "_quality"  # longer than any column, so none has this name
+    return score_quality(docs, model, score).where(F.col(score) >= 0.5).drop(score)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +42,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without benchmark items."""
+    """Documents without benchmark items; null and empty texts stay, repeated rows go or stay together."""
     return without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
