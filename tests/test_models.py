@@ -130,6 +130,16 @@ def test_depth_search_chooses_the_best_and_bounds_the_trees(spark, medium):
     assert all(t.numNodes <= 2 / C.LEAST_NODE_SHARE for t in deep.trees)
 
 
+def test_trees_are_grown_without_an_id_for_each_row(spark, small):
+    train, _ = T.split_features(spark, small)
+    ready = C.fit_single(train, 3).transform(train).select("features", "label").persist()
+    plain = C._gbt(12)
+    assert not plain.getCacheNodeIds()
+    with_ids = plain.copy().setCacheNodeIds(True).fit(ready)
+    assert plain.fit(ready).toDebugString.split("\n")[1:] == with_ids.toDebugString.split("\n")[1:]
+    ready.unpersist()
+
+
 def test_accuracy_by_turbine_matches_brute_force(spark, small):
     from collections import defaultdict
 
