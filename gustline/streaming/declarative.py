@@ -101,9 +101,8 @@ class QualityPipeline:
         bronze, silver, gold, status = (self.layer(s) for s in ("bronze", "silver", "gold", "status"))
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            lines = numbered_batch(batch)
-            try:
-                if self.evolve and widen(spark, bronze, lines, extras, order=[SOURCE_FILE, LINE_NO]):
+            with numbered_batch(batch, extras if self.evolve else None) as (lines, _, _, fresh):
+                if fresh and widen(spark, bronze, lines, extras, order=[SOURCE_FILE, LINE_NO]):
                     raise SchemaWidened(SchemaWidened.MARKER)
                 parsed = L.parse_lines(lines, extra_columns=extras, keep=[SOURCE_FILE, LINE_NO]).persist()
                 rows = []
@@ -120,8 +119,6 @@ class QualityPipeline:
                 rows += metric_rows(gold.name, [KNOWN_STATUS], g_obs, batch_id)
                 write_batch_metrics(spark, rows, self.metrics_path, batch_id)
                 parsed.unpersist()
-            finally:
-                lines.unpersist()
 
         return handle
 

@@ -43,6 +43,20 @@ def test_line_numbers_across_file_blocks(spark, scratch):
     assert got == want
 
 
+def test_a_batch_needs_few_jobs(spark, scratch):
+    landing, bronze = f"{scratch}/landing", Layer(f"{scratch}/tables", "bronze")
+    for i in range(3):
+        _write(f"{landing}/f{i}.json", [_reading(i), "", _reading(i + 1)])
+    before = set(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    progress = ingest_landing(spark, landing, bronze, max_files_per_trigger=1)
+    tracker, jobs = spark.sparkContext.statusTracker(), set()
+    for run in {p["runId"] for p in progress}:
+        jobs |= set(tracker.getJobIdsForGroup(str(run)))
+    assert jobs and not jobs & before
+    assert len(jobs) <= 7 * 3
+    assert sorted((r.files, r.lines) for r in bronze.batches(spark).collect()) == [(1, 2)] * 3
+
+
 def test_bronze_rerun_adds_nothing_and_new_keys_widen_schema(spark, scratch):
     landing = f"{scratch}/landing"
     bronze = Layer(f"{scratch}/tables", "bronze")
