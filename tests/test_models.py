@@ -1,6 +1,7 @@
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
 
 from gustline.operators import classifier as C
@@ -140,6 +141,32 @@ def test_trees_are_grown_without_an_id_for_each_row(spark, small):
     ready.unpersist()
 
 
+@pytest.fixture(scope="module")
+def banded(spark):
+    """Rows whose label changes with each tenth of the one feature."""
+    rows = spark.range(600).select((F.floor(F.col("id") / 60) % 2).cast("double").alias("label"), (F.col("id") / 600).alias("x"))
+    return VectorAssembler(inputCols=["x"], outputCol="features").transform(rows).repartition(6).persist()
+
+
+def test_depth_limits_that_trees_never_reach_share_one_fit(banded, monkeypatch):
+    fits, fit = [], C.BoostedTrees._fit
+    monkeypatch.setattr(C.BoostedTrees, "_fit", lambda self, rows: fits.append(self.getMaxDepth()) or fit(self, rows))
+    gbt = C._gbt().setMaxIter(2)
+    models = dict(gbt.fitMultiple(banded, [{gbt.maxDepth: depth} for depth in (2, 29, 30)]))
+    assert fits == [30, 2] and sorted(models) == [0, 1, 2]
+    alone = C._gbt(29).setMaxIter(2).fit(banded)
+    assert models[1].toDebugString.split("\n")[1:] == alone.toDebugString.split("\n")[1:]
+    assert max(t.depth for t in models[0].trees) == 2 < max(t.depth for t in models[1].trees)
+
+
+def test_trees_are_fitted_in_tasks_of_a_useful_size(banded, monkeypatch):
+    monkeypatch.setattr(C, "ROWS_PER_TASK", 200)
+    parts, fit = [], GBTClassifier._fit
+    monkeypatch.setattr(GBTClassifier, "_fit", lambda self, rows: parts.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    C._gbt(2).setMaxIter(1).fit(banded)
+    assert parts == [3]
+
+
 def test_accuracy_by_turbine_matches_brute_force(spark, small):
     from collections import defaultdict
 
