@@ -154,17 +154,18 @@ def test_depth_limits_that_trees_never_reach_share_one_fit(banded, monkeypatch):
     gbt = C._gbt().setMaxIter(2)
     models = dict(gbt.fitMultiple(banded, [{gbt.maxDepth: depth} for depth in (2, 29, 30)]))
     assert fits == [30, 2] and sorted(models) == [0, 1, 2]
-    alone = C._gbt(29).setMaxIter(2).fit(banded)
+    alone = C._gbt(29).setMaxIter(2).fit(banded.coalesce(1))  # dealt as in the search, so that sums round alike
     assert models[1].toDebugString.split("\n")[1:] == alone.toDebugString.split("\n")[1:]
     assert max(t.depth for t in models[0].trees) == 2 < max(t.depth for t in models[1].trees)
 
 
-def test_trees_are_fitted_in_tasks_of_a_useful_size(banded, monkeypatch):
+def test_the_depth_search_fits_in_tasks_of_a_useful_size(banded, monkeypatch):
     monkeypatch.setattr(C, "ROWS_PER_TASK", 200)
     parts, fit = [], GBTClassifier._fit
     monkeypatch.setattr(GBTClassifier, "_fit", lambda self, rows: parts.append(rows.rdd.getNumPartitions()) or fit(self, rows))
-    C._gbt(2).setMaxIter(1).fit(banded)
-    assert parts == [3]
+    gbt = C._gbt().setMaxIter(1)
+    assert len(dict(gbt.fitMultiple(banded, [{gbt.maxDepth: 1}, {gbt.maxDepth: 2}]))) == 2
+    assert parts == [3, 3]
 
 
 def test_accuracy_by_turbine_matches_brute_force(spark, small):
