@@ -113,3 +113,21 @@ def test_search_finds_neighbours_in_many_small_clusters(spark):
         apart[row.query_id] = np.inf
         right += len(set(row.near) & set(np.argsort(apart)[:10].tolist()))
     assert right >= 0.9 * 10 * 180
+
+
+def test_a_search_forgets_far_nodes(spark, monkeypatch):
+    """What a hop keeps depends on the width, not on how many nodes were compared."""
+    vectors = np.random.default_rng(8).normal(size=(3000, 12)).tolist()
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id bigint, embedding array<float>")
+    queries = neighbours.usable(table).where("vec_id % 300 = 0").withColumnRenamed("vec_id", "query_id")
+    graph, kept, stored = neighbours.build_graph(table), [], neighbours.stored
+
+    def counted(frame, job):
+        frame = stored(frame, job)
+        if job == "vector-search":
+            kept.append(frame.groupBy("query_id").count().agg(F.max("count")).head()[0])
+        return frame
+
+    monkeypatch.setattr(neighbours, "stored", counted)
+    assert neighbours.search(graph, queries, width=20, step=10, recall=0).count() == 100
+    assert len(kept) > 2 and max(kept) <= 80
