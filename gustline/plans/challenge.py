@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ CHALLENGE_NAME = "turbine_gbt_by_time"
 CHAMPION_UNTIL = dt.datetime(2026, 3, 30, tzinfo=dt.timezone.utc)
 CHALLENGER_UNTIL = dt.datetime(2026, 4, 20, tzinfo=dt.timezone.utc)
 
+#: Training keeps several hundred bytes for each row and a task looks through all of its rows at once.
+ROWS_PER_TASK = 1_000_000
+
 RESULT = (
     "role string, run_id string, train_rows bigint, test_rows bigint, accuracy double, f2_label0 double, "
     "model_path string, stage string"
@@ -34,6 +38,12 @@ def timed_rows(gold: DataFrame) -> DataFrame:
     return gold.where(complete).select("TIMESTAMP", *SENSORS, C.damage_label().alias("label"))
 
 
+def in_parts(rows: DataFrame, most: int = ROWS_PER_TASK) -> DataFrame:
+    """``rows`` with about ``most`` or fewer in each task; left as they are if they come so."""
+    parts = math.ceil(rows.count() / most)
+    return rows.repartition(parts) if rows.rdd.getNumPartitions() < parts else rows
+
+
 def promote_better(spark: SparkSession, store: ModelStore, champion: dict, challenger: dict, threshold: float = GATE_THRESHOLD) -> None:
     """Put the champion in Production, and then the challenger if its score is above both the champion's and ``threshold``."""
     store.promote(spark, CHALLENGE_NAME, champion["run_id"])
@@ -52,7 +62,7 @@ def challenge_production_model(
     """
     prepare(spark)
     store = store_for(spark, folder)
-    rows = timed_rows(inputs.gold(spark, folder)).where(F.col("TIMESTAMP") < F.lit(challenger_until)).persist()
+    rows = in_parts(timed_rows(inputs.gold(spark, folder)).where(F.col("TIMESTAMP") < F.lit(challenger_until))).persist()
     runs = []
     for role, until in (("champion", champion_until), ("challenger", challenger_until)):
         train = rows.where(F.col("TIMESTAMP") < F.lit(until))

@@ -21,3 +21,10 @@ def test_only_a_better_model_is_promoted(spark, scratch, old, new, wins):
     challenge.promote_better(spark, store, {"run_id": "old", "f2_label0": old}, {"run_id": "new", "f2_label0": new})
     stages = {r.run_id: r.stage for r in store.versions(spark).collect()}
     assert stages == ({"old": "Archived", "new": "Production"} if wins else {"old": "Production"})
+
+
+def test_a_task_trains_on_a_bounded_number_of_rows(spark):
+    rows = spark.range(0, 1000, 1, 2)
+    dealt = challenge.in_parts(rows, 100)
+    assert dealt.rdd.getNumPartitions() == 10 and dealt.count() == 1000
+    assert challenge.in_parts(rows, 500) is rows
