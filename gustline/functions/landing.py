@@ -43,25 +43,32 @@ def _sql_list(names) -> str:
 
 def stripped(value: Column) -> Column:
     """The line without leading and trailing white space."""
-    return F.regexp_replace(value, r"^\s+|\s+$", "")
+    return F.trim(value, F.lit(" \t\n\x0b\f\r"))
 
 
 def is_blank(value: Column) -> Column:
     return value.rlike(r"^\s*$")
 
 
-def _one_object(line: Column, kind: str = "string") -> Column:
-    """The line as a map to values of a kind; null unless it is one JSON object and nothing else.
+def _marked_array(line: Column, kind: str = "string") -> Column:
+    """The line read as an array's element in front of a closing mark.
 
-    The object is read as an array's element in front of a closing mark.  Content
-    after the object breaks the array or adds elements.
+    Content after the object breaks the array or adds elements.
     """
-    array = F.from_json(
+    return F.from_json(
         F.concat(F.lit("["), line, F.lit(',{"":""}]')), f"array<map<string,{kind}>>", {"allowSingleQuotes": "false"}
     )
+
+
+def _only_object(array: Column) -> Column:
     return F.when(F.size(array) == 2, F.get(array, F.lit(0)))
 
 
+def _one_object(line: Column, kind: str = "string") -> Column:
+    """The line as a map to values of a kind; null unless it is one JSON object and nothing else."""
+    return _only_object(_marked_array(line, kind))
+
+
 def as_map(value: Column) -> Column:
     """The line as a map of key -> original value text; null when it is not a JSON object.
 
@@ -69,22 +76,28 @@ def as_map(value: Column) -> Column:
     quoted first.  Objects and arrays keep the text of the plain reading.
     """
     line = stripped(value)
-    plain = _one_object(line)
-    quoted = _one_object(F.regexp_replace(line, F.lit(_BARE_NUMBER), F.lit('$1"$2"')))
-    exact = F.transform_values(
+    return _exact_values(line, _one_object(line), _one_object(_numbers_quoted(line)))
+
+
+def _numbers_quoted(line: Column) -> Column:
+    return F.regexp_replace(line, F.lit(_BARE_NUMBER), F.lit('$1"$2"'))
+
+
+def _exact_values(line: Column, plain: Column, quoted: Column) -> Column:
+    """:func:`as_map` from the line's reading as it is and the one with its numbers quoted."""
+    nested = F.transform_values(
         quoted, lambda k, v: F.when(v.rlike(r"^[\[{]"), F.try_element_at(plain, k)).otherwise(v)
     )
+    exact = F.when(line.rlike(r"^\{[^\[{]*$"), quoted).otherwise(nested)
     return F.when(plain.isNotNull(), F.coalesce(exact, plain))
 
 
-def _number_text(v: str) -> str:
-    # Non-standard NaN/Infinity tokens arrive from the JSON reader wrapped in quotes.
-    return f"regexp_replace({v}, '^\"(NaN|[+-]?Infinity)\"$', '$1')"
-
-
 def _number_sql(v: str) -> str:
-    text = _number_text(v)
-    return f"CASE WHEN {text} RLIKE r'{NUMBER}' THEN try_cast({text} AS DOUBLE) END"
+    # Non-standard NaN/Infinity tokens arrive from the JSON reader wrapped in quotes.
+    return (
+        f"CASE WHEN {v} RLIKE r'{NUMBER}' THEN try_cast({v} AS DOUBLE) "
+        f"WHEN {v} RLIKE '^\"(NaN|[+-]?Infinity)\"$' THEN try_cast(regexp_replace({v}, '\"', '') AS DOUBLE) END"
+    )
 
 
 def _timestamp_sql(v: str) -> str:
@@ -95,54 +108,65 @@ def _first_value(m: str, name: str) -> str:
     return f"try_element_at(map_values(map_filter({m}, (k, v) -> lower(k) = '{name.lower()}')), 1)"
 
 
-def parse_columns(value: Column, extra_columns=(), fields=READING_FIELDS):
-    """Column expressions for the typed fields, extra columns and ``_rescued_data``.
-
-    ``value`` is the raw line.  Returns a list of aliased columns.
-    """
-    m = "__m"
-    known = [n.lower() for n, _ in fields] + [c.lower() for c in extra_columns]
+def _rescued_sql(fields, extra_columns) -> str:
+    """``_rescued_data`` from the line, its map, lower-case keys, first values (``__<field>``) and typed fields."""
     numeric = [n.lower() for n, kind in fields if kind == "double"]
     stamps = [n.lower() for n, kind in fields if kind == "timestamp"]
-    fails = []
+    known = _sql_list([n.lower() for n, _ in fields] + [c.lower() for c in extra_columns])
+    keep = [f"NOT (lower(k) IN ({known}))"]
     if numeric:
-        fails.append(f"(lower(k) IN ({_sql_list(numeric)}) AND v IS NOT NULL AND {_number_sql('v')} IS NULL)")
+        keep.append(f"(lower(k) IN ({_sql_list(numeric)}) AND v IS NOT NULL AND {_number_sql('v')} IS NULL)")
     if stamps:
-        fails.append(f"(lower(k) IN ({_sql_list(stamps)}) AND v IS NOT NULL AND {_timestamp_sql('v')} IS NULL)")
-    keep = f"NOT (lower(k) IN ({_sql_list(known)}))"
-    if fails:
-        keep = keep + " OR " + " OR ".join(fails)
-    rescued_entries = f"array_sort(map_entries(map_filter({m}, (k, v) -> {keep})))"
+        keep.append(f"(lower(k) IN ({_sql_list(stamps)}) AND v IS NOT NULL AND {_timestamp_sql('v')} IS NULL)")
+    # Most lines have each key once, all known and with values that fit; only the others are searched entry by entry.
+    fits = [f"size(array_intersect(__keys, array({known}))) = size(__keys)"]
+    fits += [f"(`__{n}` IS NULL OR `{n}` IS NOT NULL)" for n, kind in fields if kind in ("double", "timestamp")]
+    entries = f"array_sort(map_entries(map_filter(__m, (k, v) -> {' OR '.join(keep)})))"
     # Each entry is rendered on its own so repeated keys can never collide.
     entry_json = "regexp_replace(regexp_replace(to_json(map(e.key, e.value)), '^[{]', ''), '[}]$', '')"
-    rescued_sql = (
-        f"CASE WHEN {m} IS NULL THEN to_json(map('{RAW_KEY}', __line)) "
-        f"WHEN size({rescued_entries}) = 0 THEN NULL "
-        f"ELSE concat('{{', array_join(transform({rescued_entries}, e -> {entry_json}), ','), '}}') END"
+    return (
+        f"CASE WHEN __m IS NULL THEN to_json(map('{RAW_KEY}', __line)) WHEN {' AND '.join(fits)} THEN NULL "
+        f"ELSE nullif(concat('{{', array_join(transform({entries}, e -> {entry_json}), ','), '}}'), '{{}}') END"
     )
-    cols = []
-    for name, kind in fields:
-        v = _first_value(m, name)
-        if kind == "double":
-            expr = _number_sql(v)
-        elif kind == "timestamp":
-            expr = _timestamp_sql(v)
-        else:
-            expr = f"CAST({v} AS {kind})"
-        cols.append((name, expr))
-    for name in extra_columns:
-        cols.append((name, _first_value(m, name)))
-    cols.append((RESCUED, rescued_sql))
-    return cols
 
 
 def line_parser(keep, value: str = "value", extra_columns=(), fields=READING_FIELDS) -> Callable[[DataFrame], DataFrame]:
-    """:func:`parse_lines` for many frames: the expressions are built once."""
+    """:func:`parse_lines` for many frames: the expressions are built once.
+
+    What several columns need is a column of an earlier step, so that it is worked out once for each line.
+    """
     filled = ~is_blank(F.col(value))
     kept = [F.col(c) for c in keep]
-    staged = [*kept, F.col(value).alias("__line"), as_map(F.col(value)).alias("__m")]
-    typed = [*kept, *(F.expr(e).alias(n) for n, e in parse_columns(F.col("__line"), extra_columns, fields))]
-    return lambda lines: lines.filter(filled).select(*staged).select(*typed)
+    line, text = F.col("__line"), F.col("__text")
+
+    def first(name: str) -> Column:
+        at = F.array_position("__keys", F.lit(name.lower())).cast("int") - 1
+        return F.get(F.map_values("__m"), at)
+
+    def typed(name: str, kind: str) -> Column:
+        sql = {"double": _number_sql, "timestamp": _timestamp_sql}.get(kind, lambda v: f"CAST({v} AS {kind})")
+        return F.expr(sql(f"`__{name}`")).alias(name)
+
+    names, extras = [n for n, _ in fields], [F.col(f"`{c}`") for c in extra_columns]
+    staged, raw = [*kept, line, F.col("__m"), F.col("__keys")], [F.col(f"`__{n}`") for n in names]
+    steps = (
+        [*kept, F.col(value).alias("__line"), stripped(F.col(value)).alias("__text")],
+        [*kept, line, text, _marked_array(text).alias("__plain"), _marked_array(_numbers_quoted(text)).alias("__quoted")],
+        [*kept, line, text, _only_object(F.col("__plain")).alias("__plain"), _only_object(F.col("__quoted")).alias("__quoted")],
+        [*kept, line, _exact_values(text, F.col("__plain"), F.col("__quoted")).alias("__m")],
+        [*kept, line, F.col("__m"), F.transform(F.map_keys("__m"), F.lower).alias("__keys")],
+        [*staged, *(first(n).alias(f"__{n}") for n in names), *(first(c).alias(c) for c in extra_columns)],
+        [*staged, *raw, *(typed(*field) for field in fields), *extras],
+        [*kept, *(F.col(f"`{n}`") for n in names), *extras, F.expr(_rescued_sql(fields, extra_columns)).alias(RESCUED)],
+    )
+
+    def parse(lines: DataFrame) -> DataFrame:
+        rows = lines.filter(filled)
+        for columns in steps:
+            rows = rows.select(*columns)
+        return rows
+
+    return parse
 
 
 def parse_lines(lines: DataFrame, value: str = "value", extra_columns=(), keep=None, fields=READING_FIELDS) -> DataFrame:

@@ -3,6 +3,7 @@ import math
 
 import pytest
 
+from gustline.functions import landing as L
 from gustline.plans import landing as P
 from tests import landing_rules as R
 
@@ -130,3 +131,13 @@ def test_infer_schema_stored_and_typed(spark, small):
     assert got["TIMESTAMP"] == "string"
     assert got["AN3"] == "string"  # numbers also arrive as text in the sample
     assert "ID" in got and "SPEED" in got
+
+
+def test_a_line_is_read_once_as_it_is_and_once_with_quoted_numbers(spark):
+    # Lines made up for the test: repeated, unknown, nested and failing values beside a line that fits.
+    rows = [('{"ID":7,"AN3":NaN}',), ('{"an3":1,"AN3":"x"}',), ('{"x":[1.50],"ID":"a"}',), ('{"ID":01}',)]
+    parsed = L.parse_lines(spark.createDataFrame(rows, "value string"))
+    rescued = [r[L.RESCUED] for r in parsed.collect()]
+    assert rescued == [None, '{"AN3":"x"}', '{"ID":"a","x":"[1.5]"}', '{"_raw":"{\\"ID\\":01}"}']
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 2
